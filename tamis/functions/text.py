@@ -31,8 +31,12 @@ def keyword_class(c: str | Column, classes: Sequence[tuple[Sequence[str], str]])
 
 
 def clock_text(hour: Column, minute: Column) -> Column:
-    """Hour unpadded followed by the minute as two digits: 9, 5 gives ``905``."""
-    return F.format_string("%d%02d", hour, minute)
+    """Hour unpadded followed by the minute as two digits: 9, 5 gives ``905``.
+
+    NULL when either part is NULL (``format_string`` alone would print ``null``).
+    """
+    return F.when(hour.isNotNull() & minute.isNotNull(),
+                  F.format_string("%d%02d", hour, minute))
 
 
 def clock_minutes(c: str | Column) -> Column:

@@ -36,16 +36,47 @@ def star(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFram
     ])
 
 
-ORIGIN = F.col("faa_airports_origin")
-DEST = F.col("faa_airports_dest")
-REGION = F.col("region_airports_dest")
-YEAR = F.year("dep_datetime_flights")
-MONTH = F.month("dep_datetime_flights")
-ARR_DELAY = F.col("arr_delay_flights")
-DEP_DELAY = F.col("dep_delay_flights")
-AIR_TIME = F.col("air_time_flights")
-DISTANCE = F.col("distance_flights")
-SEATS = F.col("seats_planes")
+# Star columns the reports read, by meaning.
+
+
+def _origin() -> Column:
+    return F.col("faa_airports_origin")
+
+
+def _dest() -> Column:
+    return F.col("faa_airports_dest")
+
+
+def _region() -> Column:
+    return F.col("region_airports_dest")
+
+
+def _year() -> Column:
+    return F.year("dep_datetime_flights")
+
+
+def _month() -> Column:
+    return F.month("dep_datetime_flights")
+
+
+def _arr_delay() -> Column:
+    return F.col("arr_delay_flights")
+
+
+def _dep_delay() -> Column:
+    return F.col("dep_delay_flights")
+
+
+def _air_time() -> Column:
+    return F.col("air_time_flights")
+
+
+def _distance() -> Column:
+    return F.col("distance_flights")
+
+
+def _seats() -> Column:
+    return F.col("seats_planes")
 
 
 def _positive(c: Column) -> Column:
@@ -57,8 +88,8 @@ def _positive(c: Column) -> Column:
 
 def airports_by_region(s: DataFrame) -> DataFrame:
     """Distinct destinations per region; the NULL destination counts as one."""
-    return s.groupBy(REGION.alias("region")).agg(
-        (F.count_distinct(DEST) + F.max(F.when(DEST.isNull(), 1).otherwise(0))
+    return s.groupBy(_region().alias("region")).agg(
+        (F.count_distinct(_dest()) + F.max(F.when(_dest().isNull(), 1).otherwise(0))
          ).cast("bigint").alias("airports"))
 
 
@@ -68,23 +99,23 @@ def max_altitude_drop(s: DataFrame) -> DataFrame:
 
 
 def avg_delays(s: DataFrame) -> DataFrame:
-    return s.agg(F.avg(_positive(ARR_DELAY)).alias("avg_arr_delay"),
-                 F.avg(_positive(DEP_DELAY)).alias("avg_dep_delay"))
+    return s.agg(F.avg(_positive(_arr_delay())).alias("avg_arr_delay"),
+                 F.avg(_positive(_dep_delay())).alias("avg_dep_delay"))
 
 
 def avg_delay_by_region(s: DataFrame) -> DataFrame:
-    return s.where(ARR_DELAY > 0).groupBy(REGION.alias("region")).agg(
-        F.avg(ARR_DELAY).alias("avg_arr_delay"))
+    return s.where(_arr_delay() > 0).groupBy(_region().alias("region")).agg(
+        F.avg(_arr_delay()).alias("avg_arr_delay"))
 
 
 def total_delay_by_year(s: DataFrame) -> DataFrame:
-    return s.where(ARR_DELAY > 0).groupBy(YEAR.alias("year")).agg(
-        F.sum(ARR_DELAY).cast("bigint").alias("total_arr_delay"))
+    return s.where(_arr_delay() > 0).groupBy(_year().alias("year")).agg(
+        F.sum(_arr_delay()).cast("bigint").alias("total_arr_delay"))
 
 
 def total_delay_by_year_region(s: DataFrame) -> DataFrame:
-    return s.where(ARR_DELAY > 0).groupBy(YEAR.alias("year"), REGION.alias("region")).agg(
-        F.sum(ARR_DELAY).cast("bigint").alias("total_arr_delay"))
+    return s.where(_arr_delay() > 0).groupBy(_year().alias("year"), _region().alias("region")).agg(
+        F.sum(_arr_delay()).cast("bigint").alias("total_arr_delay"))
 
 
 def _measure(s: DataFrame, keys: list[Column], fn, value: Column, name: str,
@@ -93,55 +124,56 @@ def _measure(s: DataFrame, keys: list[Column], fn, value: Column, name: str,
     return grouped.agg(fn(value).cast(cast).alias(name))
 
 
-ROUTE = [ORIGIN.alias("origin"), DEST.alias("dest")]
+def _route() -> list[Column]:
+    return [_origin().alias("origin"), _dest().alias("dest")]
 
 
 def avg_air_time(s: DataFrame) -> DataFrame:
-    return _measure(s, [], F.avg, AIR_TIME, "avg_air_time", "double")
+    return _measure(s, [], F.avg, _air_time(), "avg_air_time", "double")
 
 
 def avg_air_time_by_region(s: DataFrame) -> DataFrame:
-    return _measure(s, [REGION.alias("region")], F.avg, AIR_TIME, "avg_air_time", "double")
+    return _measure(s, [_region().alias("region")], F.avg, _air_time(), "avg_air_time", "double")
 
 
 def avg_air_time_by_route(s: DataFrame) -> DataFrame:
-    return _measure(s, ROUTE, F.avg, AIR_TIME, "avg_air_time", "double")
+    return _measure(s, _route(), F.avg, _air_time(), "avg_air_time", "double")
 
 
 def total_air_time_by_year(s: DataFrame) -> DataFrame:
-    return _measure(s, [YEAR.alias("year")], F.sum, AIR_TIME, "total_air_time", "bigint")
+    return _measure(s, [_year().alias("year")], F.sum, _air_time(), "total_air_time", "bigint")
 
 
 def total_air_time_by_region(s: DataFrame) -> DataFrame:
-    return _measure(s, [REGION.alias("region")], F.sum, AIR_TIME, "total_air_time", "bigint")
+    return _measure(s, [_region().alias("region")], F.sum, _air_time(), "total_air_time", "bigint")
 
 
 def avg_distance(s: DataFrame) -> DataFrame:
-    return _measure(s, [], F.avg, DISTANCE, "avg_distance", "double")
+    return _measure(s, [], F.avg, _distance(), "avg_distance", "double")
 
 
 def avg_distance_by_region(s: DataFrame) -> DataFrame:
-    return _measure(s, [REGION.alias("region")], F.avg, DISTANCE, "avg_distance", "double")
+    return _measure(s, [_region().alias("region")], F.avg, _distance(), "avg_distance", "double")
 
 
 def avg_distance_by_route(s: DataFrame) -> DataFrame:
-    return _measure(s, ROUTE, F.avg, DISTANCE, "avg_distance", "double")
+    return _measure(s, _route(), F.avg, _distance(), "avg_distance", "double")
 
 
 def total_distance_by_year(s: DataFrame) -> DataFrame:
-    return _measure(s, [YEAR.alias("year")], F.sum, DISTANCE, "total_distance", "bigint")
+    return _measure(s, [_year().alias("year")], F.sum, _distance(), "total_distance", "bigint")
 
 
 def total_distance_by_region(s: DataFrame) -> DataFrame:
-    return _measure(s, [REGION.alias("region")], F.sum, DISTANCE, "total_distance", "bigint")
+    return _measure(s, [_region().alias("region")], F.sum, _distance(), "total_distance", "bigint")
 
 
 def avg_seats_by_route(s: DataFrame) -> DataFrame:
-    return _measure(s, ROUTE, F.avg, SEATS, "avg_seats", "double")
+    return _measure(s, _route(), F.avg, _seats(), "avg_seats", "double")
 
 
 def total_seats_by_year(s: DataFrame) -> DataFrame:
-    return _measure(s, [YEAR.alias("year")], F.sum, SEATS, "total_seats", "bigint")
+    return _measure(s, [_year().alias("year")], F.sum, _seats(), "total_seats", "bigint")
 
 
 def _count(s: DataFrame, keys: list[Column]) -> DataFrame:
@@ -149,12 +181,12 @@ def _count(s: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def top_dest_by_flights(s: DataFrame) -> DataFrame:
-    counts = _count(s, [DEST.alias("dest")])
+    counts = _count(s, [_dest().alias("dest")])
     return top_rows(counts, [desc("flights"), asc("dest")], 1)
 
 
 def top_dest_by_seats(s: DataFrame) -> DataFrame:
-    seats = s.groupBy(DEST.alias("dest")).agg(F.sum(SEATS).cast("bigint").alias("seats"))
+    seats = s.groupBy(_dest().alias("dest")).agg(F.sum(_seats()).cast("bigint").alias("seats"))
     return top_rows(seats, [desc("seats"), asc("dest")], 1)
 
 
@@ -163,13 +195,13 @@ DEFAULT_ORIGIN = "PDX"
 
 
 def farthest_from_origin(s: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
-    rows = s.where(ORIGIN == F.lit(origin)).select(
-        ORIGIN.alias("origin"), DEST.alias("dest"), DISTANCE.alias("distance"))
+    rows = s.where(_origin() == F.lit(origin)).select(
+        _origin().alias("origin"), _dest().alias("dest"), _distance().alias("distance"))
     return top_rows(rows, [desc("distance"), asc("dest")], 1)
 
 
 def flights_by_month_dest(s: DataFrame) -> DataFrame:
-    return _count(s, [MONTH.alias("month"), DEST.alias("dest")])
+    return _count(s, [_month().alias("month"), _dest().alias("dest")])
 
 
 def top_model(s: DataFrame) -> DataFrame:
@@ -178,7 +210,7 @@ def top_model(s: DataFrame) -> DataFrame:
 
 
 def flights_by_dest_model(s: DataFrame) -> DataFrame:
-    counts = _count(s, [DEST.alias("dest"), F.col("model_planes").alias("model")])
+    counts = _count(s, [_dest().alias("dest"), F.col("model_planes").alias("model")])
     return sort_by(counts, [desc("flights"), asc("dest"), asc("model")])
 
 
@@ -193,7 +225,7 @@ def top_season(s: DataFrame) -> DataFrame:
 
 
 def flights_by_dest_season(s: DataFrame) -> DataFrame:
-    counts = _count(s, [DEST.alias("dest"), F.col("dep_season_flights").alias("season")])
+    counts = _count(s, [_dest().alias("dest"), F.col("dep_season_flights").alias("season")])
     return sort_by(counts, [desc("flights"), asc("dest"), asc("season")])
 
 
@@ -203,7 +235,7 @@ def top_delay_categories(s: DataFrame, k: int = 2) -> DataFrame:
 
 
 def delay_category_by_route(s: DataFrame) -> DataFrame:
-    counts = _count(s, [*ROUTE, F.col("dep_delay_category_flights").alias("category")])
+    counts = _count(s, [*_route(), F.col("dep_delay_category_flights").alias("category")])
     return sort_by(counts, [desc("flights"), asc("origin"), asc("dest"), asc("category")])
 
 
@@ -217,8 +249,8 @@ def delay_quantiles_by_region(s: DataFrame) -> DataFrame:
     ``percentile_approx`` keeps a mergeable quantile summary per task and group, so the
     shuffle carries summaries, not delays; every answer is one of the group's delays.
     """
-    q = F.percentile_approx(ARR_DELAY, [0.5, 0.9], QUANTILE_ACCURACY)
-    return (s.where(ARR_DELAY > 0).groupBy(REGION.alias("region"))
+    q = F.percentile_approx(_arr_delay(), [0.5, 0.9], QUANTILE_ACCURACY)
+    return (s.where(_arr_delay() > 0).groupBy(_region().alias("region"))
             .agg(F.count("*").alias("n"), q.alias("q"))
             .select("region", "n", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90")))

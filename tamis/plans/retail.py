@@ -10,7 +10,7 @@ before the shuffle instead of ranking whole months in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.parse import comma_decimal, day_first_timestamp
@@ -52,8 +52,12 @@ def retail_clean(spark: SparkSession, root: str, out: str | None = None) -> Data
     return spark.read.parquet(path)
 
 
-MONTH = F.month("InvoiceDate")
-HOUR = F.hour("InvoiceDate")
+def _month() -> Column:
+    return F.month("InvoiceDate")
+
+
+def _hour() -> Column:
+    return F.hour("InvoiceDate")
 
 
 def gift_total(lines: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def gift_total(lines: DataFrame) -> DataFrame:
 
 def gift_by_month(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("StockCode").startswith(GIFT_PREFIX))
-            .groupBy(MONTH.alias("month"))
+            .groupBy(_month().alias("month"))
             .agg(F.sum("TotalPrice").cast("decimal(38,4)").alias("gift_revenue")))
 
 
@@ -79,7 +83,7 @@ def top_product(lines: DataFrame) -> DataFrame:
 
 
 def top_product_by_month(lines: DataFrame) -> DataFrame:
-    totals = lines.groupBy(MONTH.alias("month"), "Description").agg(
+    totals = lines.groupBy(_month().alias("month"), "Description").agg(
         F.sum("Quantity").cast("bigint").alias("Quantity"))
     return top_per_group(totals, ["month"], [desc("Quantity"), asc("Description")],
                          ["Description", "Quantity"])
@@ -91,16 +95,16 @@ def _rounded_revenue(lines: DataFrame, key, name: str) -> DataFrame:
 
 
 def top_hour(lines: DataFrame) -> DataFrame:
-    return top_rows(_rounded_revenue(lines, HOUR, "hour"), [desc("revenue"), asc("hour")], 1)
+    return top_rows(_rounded_revenue(lines, _hour(), "hour"), [desc("revenue"), asc("hour")], 1)
 
 
 def top_month(lines: DataFrame) -> DataFrame:
-    return top_rows(_rounded_revenue(lines, MONTH, "month"),
+    return top_rows(_rounded_revenue(lines, _month(), "month"),
                     [desc("revenue"), asc("month")], 1)
 
 
 def top_code_by_month(lines: DataFrame) -> DataFrame:
-    totals = lines.groupBy(MONTH.alias("month"), "StockCode").agg(
+    totals = lines.groupBy(_month().alias("month"), "StockCode").agg(
         F.sum("TotalPrice").cast("decimal(38,4)").alias("revenue"))
     return top_per_group(totals, ["month"], [desc("revenue"), asc("StockCode")],
                          ["StockCode", "revenue"])
