@@ -2,8 +2,12 @@
 
 A rule is an ordered list of ``(condition, code)`` branches. The flag is the code of the first
 branch whose condition is true; a NULL condition falls through like false, and when no branch
-holds the flag is NULL, which means clean. A rule compiles to one ``CASE WHEN`` expression,
-so any number of rules on a table is a single projection inside whole-stage codegen.
+holds the flag is NULL, which means clean. A rule compiles to one ``CASE WHEN`` expression.
+
+Rules may declare named inputs, such as a column parsed from text, that several branches or
+rules test. ``apply_rules`` computes all inputs in one projection and all flags in the next,
+so each parse runs once per row: Spark does not share work between the branches of a
+``CASE WHEN``, and it keeps the two projections apart when a costly input is used twice.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ class Rule:
 
     flag: str
     branches: tuple[Branch, ...]
+    inputs: tuple[tuple[str, Column], ...] = ()
 
     def expr(self) -> Column:
         return first_match(self.branches)
@@ -41,7 +46,13 @@ class Rule:
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add one flag column per rule, keeping every input row and column."""
-    return df.withColumns({r.flag: r.expr() for r in rules})
+    inputs: dict[str, Column] = {}
+    for rule in rules:
+        for name, expr in rule.inputs:
+            inputs.setdefault(name, expr)
+    staged = df.withColumns(inputs) if inputs else df
+    flagged = staged.withColumns({r.flag: r.expr() for r in rules})
+    return flagged.drop(*inputs) if inputs else flagged
 
 
 def flag_columns(rules: Sequence[Rule]) -> list[str]:

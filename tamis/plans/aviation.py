@@ -79,7 +79,7 @@ def aviation_audit(spark: SparkSession, root: str, out: str | None = None) -> Da
     Output: (table_name, flag_column, code, n) for every code that occurs, NULL included.
     The counts are taken from the written tables, so the audit runs once.
     """
-    out = out or output_path(spark, "aviation")
+    out = out or output_path(spark, "aviation", root)
     paths = write_audited(spark, root, out)
     parts = [
         flag_histogram(spark.read.parquet(paths[t]), rules.flags_of(t), {"table_name": t})
@@ -134,7 +134,7 @@ def write_processed(spark: SparkSession, root: str, out: str, files: int | None
 
 def aviation_transform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write processed airports, planes and flights; report rows and columns of each."""
-    out = out or output_path(spark, "aviation")
+    out = out or output_path(spark, "aviation", root)
     paths = write_processed(spark, root, out)
     parts = []
     for t in TABLES:
@@ -150,7 +150,7 @@ def aviation_transform(spark: SparkSession, root: str, out: str | None = None) -
 def stage_tables_roundtrip(spark: SparkSession, root: str, out: str | None = None,
                            files: int | None = None) -> DataFrame:
     """Persist the six stage tables under one root and check each reads back unchanged."""
-    out = out or output_path(spark, "stage_tables")
+    out = out or output_path(spark, "stage_tables", root)
     parts = []
     for stage, build in (("audited", audited), ("processed", processed)):
         for t in TABLES:
@@ -330,7 +330,7 @@ def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> D
     (persisted, so every question reads the joined table instead of re-joining), answers each
     quality and business question into ``out/answers/NAME``, and returns (report, rows).
     """
-    out = out or output_path(spark, "aviation_report")
+    out = out or output_path(spark, "aviation_report", root)
     audited_paths = write_audited(spark, root, out)
     processed_paths = write_processed(spark, root, out)
     a = {t: spark.read.parquet(p) for t, p in audited_paths.items()}

@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.parse import (
-    decimal_or_null,
-    integer_or_null,
-    is_decimal_text,
-    is_integer_text,
-    is_na,
-)
+from tamis.functions.parse import decimal_or_null, integer_or_null, is_na
 from tamis.functions.rules import Rule, apply_rules, flag_columns
 
 
@@ -27,14 +21,22 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def _numeric_rule(flag: str, column: str, out_of_range: Column, integer: bool = False) -> Rule:
-    """Missing (NULL or NA) M; not a number A; ``out_of_range`` (on the parsed value) I."""
-    parsed_ok = is_integer_text(column) if integer else is_decimal_text(column)
+def _parsed(column: str, integer: bool) -> tuple[str, Column]:
+    """Name and expression of a column's parsed value, computed once per row."""
+    if integer:
+        return f"__int_{column}", integer_or_null(column)
+    return f"__dec_{column}", decimal_or_null(column)
+
+
+def _numeric_rule(flag: str, column: str, out_of_range, integer: bool = False) -> Rule:
+    """Missing (NULL or NA) M; not a number A; ``out_of_range(value)`` I."""
+    name, expr = _parsed(column, integer)
+    value = F.col(name)
     return Rule(flag, (
         (is_na(column), "M"),
-        (~parsed_ok, "A"),
-        (out_of_range, "I"),
-    ))
+        (value.isNull(), "A"),
+        (out_of_range(value), "I"),
+    ), ((name, expr),))
 
 
 def _outside(value: Column, lo: float, hi: float) -> Column:
@@ -53,20 +55,16 @@ FAA_LENGTH = (3, 5)
 
 
 def airport_rules() -> list[Rule]:
-    lat = decimal_or_null("lat")
-    lon = decimal_or_null("lon")
-    alt = decimal_or_null("alt")
-    tz = decimal_or_null("tz")
     return [
         Rule("qa_faa", (
             (_c("faa").isNull(), "M"),
             (_outside(F.length("faa"), *FAA_LENGTH), "F"),
         )),
         Rule("qa_name", ((_c("name").isNull(), "M"),)),
-        _numeric_rule("qa_lat", "lat", _outside(lat, *LAT_RANGE)),
-        _numeric_rule("qa_lon", "lon", _outside(lon, *LON_RANGE)),
-        _numeric_rule("qa_alt", "alt", alt < 0),
-        _numeric_rule("qa_tz", "tz", _outside(tz, *TZ_RANGE)),
+        _numeric_rule("qa_lat", "lat", lambda v: _outside(v, *LAT_RANGE)),
+        _numeric_rule("qa_lon", "lon", lambda v: _outside(v, *LON_RANGE)),
+        _numeric_rule("qa_alt", "alt", lambda v: v < 0),
+        _numeric_rule("qa_tz", "tz", lambda v: _outside(v, *TZ_RANGE)),
         Rule("qa_dst", (
             (_c("dst").isNull(), "M"),
             (_c("dst").rlike("[0-9]"), "N"),
@@ -110,7 +108,7 @@ def plane_rules() -> list[Rule]:
     for p in PLANE_TAIL_PATTERNS:
         m = t.rlike(p)
         matches = m if matches is None else matches | m
-    year = integer_or_null("year")
+    (year,), year_inputs = _ints("year")
     model = _c("model")
     model_bad = None
     for maker, prefixes in MODEL_PREFIXES.items():
@@ -131,7 +129,7 @@ def plane_rules() -> list[Rule]:
         Rule("qa_year", (
             (year.isNull(), "M"),
             (year <= MIN_BUILD_YEAR, "I"),
-        )),
+        ), year_inputs),
         Rule("qa_type", (
             (_c("type").isNull(), "M"),
             (~_c("type").isin(PLANE_TYPES), "C"),
@@ -149,12 +147,9 @@ def plane_rules() -> list[Rule]:
 
 def plane_spec_rules() -> list[Rule]:
     return [
-        _numeric_rule("qa_engines", "engines",
-                      _outside(integer_or_null("engines"), *ENGINES_RANGE), integer=True),
-        _numeric_rule("qa_seats", "seats",
-                      _outside(integer_or_null("seats"), *SEATS_RANGE), integer=True),
-        _numeric_rule("qa_speed", "speed",
-                      _outside(integer_or_null("speed"), *SPEED_RANGE), integer=True),
+        _numeric_rule("qa_engines", "engines", lambda v: _outside(v, *ENGINES_RANGE), True),
+        _numeric_rule("qa_seats", "seats", lambda v: _outside(v, *SEATS_RANGE), True),
+        _numeric_rule("qa_speed", "speed", lambda v: _outside(v, *SPEED_RANGE), True),
         Rule("qa_engine", (
             (_c("engine").isNull(), "M"),
             (~_c("engine").isin(ENGINE_KINDS), "C"),
@@ -180,9 +175,16 @@ AIR_TIME_SHORT = 10.0
 AIR_TIME_LONG = 30.0
 
 
+def _ints(*columns: str) -> tuple[list[Column], tuple[tuple[str, Column], ...]]:
+    """References to parsed integer columns, and the inputs that compute them."""
+    inputs = tuple(_parsed(c, True) for c in columns)
+    return [F.col(name) for name, _ in inputs], inputs
+
+
 def flight_schedule_rules() -> list[Rule]:
-    year, month, day = (integer_or_null(c) for c in ("year", "month", "day"))
-    hour, minute = integer_or_null("hour"), integer_or_null("minute")
+    (year, month, day), date_inputs = _ints("year", "month", "day")
+    (hour, minute), clock_inputs = _ints("hour", "minute")
+    (dep_delay, arr_delay), delay_inputs = _ints("dep_delay", "arr_delay")
     dep, arr = _c("dep_time"), _c("arr_time")
     return [
         Rule("qa_year_month_day", (
@@ -192,13 +194,13 @@ def flight_schedule_rules() -> list[Rule]:
             (year < MIN_FLIGHT_YEAR, "IY"),
             (_outside(month, 1, 12), "IM"),
             ((day > 31) | ((month == 2) & (day > 29)), "ID"),
-        )),
+        ), date_inputs),
         Rule("qa_hour_minute", (
             (hour.isNull(), "MH"),
             (minute.isNull(), "MM"),
             (_outside(hour, *HOUR_RANGE), "IH"),
             (_outside(minute, *MINUTE_RANGE), "IM"),
-        )),
+        ), clock_inputs),
         Rule("qa_dep_arr", (
             (is_na(dep), "MD"),
             (is_na(arr), "MA"),
@@ -206,9 +208,9 @@ def flight_schedule_rules() -> list[Rule]:
             (~arr.rlike(CLOCK_PATTERN), "FA"),
         )),
         Rule("qa_dep_arr_delay", (
-            (integer_or_null("dep_delay").isNull(), "MD"),
-            (integer_or_null("arr_delay").isNull(), "MA"),
-        )),
+            (dep_delay.isNull(), "MD"),
+            (arr_delay.isNull(), "MA"),
+        ), delay_inputs),
     ]
 
 
@@ -241,24 +243,23 @@ def flight_route_rules() -> list[Rule]:
 
 
 def flight_time_rules() -> list[Rule]:
-    air = integer_or_null("air_time")
-    dist = integer_or_null("distance")
+    (air, dist), inputs = _ints("air_time", "distance")
     expected = F.lit(AIR_TIME_PER_MILE) * dist.cast("double")
     return [
         Rule("qa_air_time", (
             (air.isNull(), "M"),
             (_outside(air, *AIR_TIME_RANGE), "I"),
-        )),
+        ), inputs),
         Rule("qa_distance", (
             (dist.isNull(), "M"),
             (_outside(dist, *DISTANCE_RANGE), "I"),
-        )),
+        ), inputs),
         Rule("qa_distance_airtime", (
             (air.isNull(), "M"),
             (air >= expected + F.lit(AIR_TIME_LONG), "TL"),
             (air <= expected + F.lit(AIR_TIME_SHORT), "TS"),
             (air > expected + F.lit(AIR_TIME_SHORT), "TR"),
-        )),
+        ), inputs),
     ]
 
 

@@ -40,7 +40,8 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 def census_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean census rows, write them as Parquet and return the written table."""
-    path = write_parquet(cleaned(spark, root), out or output_path(spark, "census", "cleaned"))
+    out = out or output_path(spark, "census", root, "cleaned")
+    path = write_parquet(cleaned(spark, root), out)
     return spark.read.parquet(path)
 
 

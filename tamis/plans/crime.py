@@ -136,7 +136,7 @@ def crime_report(spark: SparkSession, root: str, out: str | None = None) -> Data
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
-    out = out or output_path(spark, "crime_report")
+    out = out or output_path(spark, "crime_report", root)
     path = write_parquet(cleaned(spark, root), f"{out}/cleaned")
     table = spark.read.parquet(path)
     answers = {name: rank_by_max(table, m) for name, m in RANKED_MEASURES.items()}

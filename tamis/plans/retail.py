@@ -48,7 +48,8 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the invoice lines, write them as Parquet and return the written table."""
-    path = write_parquet(cleaned(spark, root), out or output_path(spark, "retail", "cleaned"))
+    out = out or output_path(spark, "retail", root, "cleaned")
+    path = write_parquet(cleaned(spark, root), out)
     return spark.read.parquet(path)
 
 
@@ -183,7 +184,7 @@ def retail_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
-    out = out or output_path(spark, "retail_report")
+    out = out or output_path(spark, "retail_report", root)
     lines = retail_clean(spark, root, f"{out}/cleaned")
     parts = []
     for name, question in QUESTIONS.items():

@@ -8,6 +8,8 @@ read it from the session and never fall back to a machine-local folder there. On
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """Path under the shared folder for a named output, e.g. ``("stage", "audited")``."""
-    return "/".join([shared_dir(spark), "tamis", *parts])
+def source_key(root: str) -> str:
+    """A folder name that tells input roots apart: readable tail plus a short digest."""
+    tail = re.sub(r"[^A-Za-z0-9]+", "_", root.rstrip("/").rsplit("/", 1)[-1]).strip("_")
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{tail or 'root'}-{digest}"
+
+
+def output_path(spark: SparkSession, job: str, root: str, *parts: str) -> str:
+    """Default output folder of ``job`` run over the tables in ``root``.
+
+    Keyed by the input root, so runs over different inputs never share tables or streaming
+    checkpoints, while a rerun over the same input replaces (or, for a stream, resumes) its
+    own output.
+    """
+    return "/".join([shared_dir(spark), "tamis", job, source_key(root), *parts])

@@ -66,18 +66,41 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the business (one row per flight or invoice line). Dimension tables
+# stay small and are left as they are read.
+FACT_TABLES = frozenset({"flights", "invoice_lines"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    An extract written as one file with one row group is read by a single task, and every
+    row-wise step before the first shuffle would run there. Round-robin repartitioning to the
+    session's parallelism costs one shuffle of the raw rows; it only applies when the input
+    has fewer partitions than cores, which a large many-file table never has, so at scale the
+    plan is unchanged. Both branches of a self-join reuse the same exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw table with its fixed schema (all text for tables without one).
 
     Tables with a fixed schema are read with it, so a file whose types drift fails loudly
     instead of changing what the rules see. The communities extract has 128 columns named by
-    its header; it is read as found and every column is presented as text.
+    its header; it is read as found and every column is presented as text. Fact tables that
+    arrive as too few partitions are spread over the cores (``spread``).
     """
     path = table_path(root, name)
     schema = FIXED_SCHEMAS.get(name)
     if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    return all_text(spark.read.parquet(path))
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = all_text(spark.read.parquet(path))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def all_text(df: DataFrame) -> DataFrame:

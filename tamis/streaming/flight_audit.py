@@ -56,6 +56,6 @@ def exact_glob(path: str) -> str:
 
 def flights_audit_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the flights extract of ``root`` through the audit into a durable table."""
-    out = out or output_path(spark, "flights_stream")
+    out = out or output_path(spark, "flights_stream", root)
     return audit_flight_stream(spark, exact_glob(table_path(root, "flights")), f"{out}/table",
                                f"{out}/checkpoint")
