@@ -100,7 +100,7 @@ def airports_classify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def planes_repair(spark: SparkSession, root: str) -> DataFrame:
-    return repair.repair_planes(raw(spark, root, "planes"))
+    return repair.repair_planes(raw(spark, root, "planes"), repair.REPORT_YEAR)
 
 
 def planes_recode(spark: SparkSession, root: str) -> DataFrame:

@@ -90,8 +90,9 @@ def process_airports(raw: DataFrame) -> DataFrame:
 
 # A build year of 0 stands for this year in the extract.
 ZERO_YEAR_MEANS = 1996
-# Age is computed against this year unless a job passes another.
-AS_OF_YEAR = 2024
+# The year the registered jobs compute plane ages against, so results do not change with
+# the day they run; ``repair_planes`` defaults to the current year.
+REPORT_YEAR = 2024
 # Cruise speed estimate from seat count when the speed is unknown.
 SEATS_PER_SPEED_UNIT = 0.36
 
@@ -116,8 +117,11 @@ def impute_from_groups(df: DataFrame, target: str, levels: list[list[str]],
     return out.withColumn(target, filled).drop(*[f"__fill{i}" for i in range(len(levels))])
 
 
-def repair_planes(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Cast plane text, fix year 0, impute missing years, add ``age``, fill ``speed``."""
+def repair_planes(raw: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Cast plane text, fix year 0, impute missing years, add ``age``, fill ``speed``.
+
+    ``age`` counts from ``as_of_year``, by default the year of the current date.
+    """
     typed = raw.select(
         "tailnum",
         integer_or_null("year").alias("year"),
@@ -130,12 +134,13 @@ def repair_planes(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     fixed = typed.withColumn(
         "year", F.when(F.col("year") == 0, F.lit(ZERO_YEAR_MEANS)).otherwise(F.col("year")))
     imputed = impute_from_groups(fixed, "year", [["manufacturer", "model"], ["manufacturer"]])
+    as_of = F.year(F.current_date()) if as_of_year is None else F.lit(as_of_year)
     speed = F.ceil(F.coalesce(F.col("speed").cast("double"),
                               F.col("seats") / F.lit(SEATS_PER_SPEED_UNIT))).cast("bigint")
     return imputed.select(
         "tailnum", "year", "type", "manufacturer", "model", "engines", "seats",
         speed.alias("speed"), "engine",
-        (F.lit(as_of_year) - F.col("year")).cast("int").alias("age"),
+        (as_of - F.col("year")).cast("int").alias("age"),
     )
 
 
@@ -186,7 +191,7 @@ def recode_planes(planes: DataFrame) -> DataFrame:
     )
 
 
-def process_planes(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def process_planes(raw: DataFrame, as_of_year: int | None = REPORT_YEAR) -> DataFrame:
     return recode_planes(repair_planes(raw, as_of_year))
 
 

@@ -131,6 +131,23 @@ def cr_largest_share_column(spark: SparkSession, root: str) -> DataFrame:
     return largest_share_column(cleaned(spark, root))
 
 
+def communities_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many cells of each communities column are blank (MN), unknown (M) or clean.
+
+    The raw cells are unpivoted to (column, value) inside the scan stage and classified by a
+    single expression, then counted with partial aggregation: one scan, and a plan whose size
+    does not grow with the 128 columns the way 128 separate flag expressions would.
+    """
+    raw = read_table(spark, root, "communities")
+    cells = raw.unpivot([], raw.columns, "column", "value")
+    value = F.col("value")
+    code = (F.when(value.isNull() | (F.trim(value) == ""), F.lit("MN"))
+            .when(F.trim(value) == "?", F.lit("M")))
+    return (cells.select(F.concat(F.lit("qa_"), F.col("column")).alias("flag_column"),
+                         code.alias("code"))
+            .groupBy("flag_column", "code").agg(F.count("*").alias("n")))
+
+
 def crime_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole communities job: clean once, persist, rank, correlate and label.
 

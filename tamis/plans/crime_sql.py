@@ -58,3 +58,11 @@ LARGEST_SHARE_COLUMN_SQL = (
     + " ".join(f"WHEN {c} = {_TOP} THEN '{c}'" for c in _SHARES)
     + " END AS largest_share_column, ViolentCrimesPerPop FROM cleaned "
     "ORDER BY ViolentCrimesPerPop DESC NULLS LAST")
+
+
+# Per raw column and code: blank (NULL or only spaces) MN, ? M, else clean (NULL).
+COLUMN_FLAG_COUNTS_SQL = (
+    "SELECT 'qa_' || col AS flag_column, CASE WHEN v IS NULL OR trim(v) = '' THEN 'MN' "
+    "WHEN trim(v) = '?' THEN 'M' END AS code, count(*) AS n "
+    "FROM communities UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*))) "
+    "GROUP BY 1, 2")

@@ -93,6 +93,7 @@ def oracle_queries() -> dict[str, str]:
         "cr_corr_population_crime": cr.CORR_POPULATION_CRIME_SQL,
         "cr_corr_income_crime": cr.CORR_INCOME_CRIME_SQL,
         "cr_largest_share_column": cr.LARGEST_SHARE_COLUMN_SQL,
+        "communities_flag_counts": cr.COLUMN_FLAG_COUNTS_SQL,
         "census_clean": ce.CLEANED_CENSUS_SQL,
         "ce_high_income_by_workclass": ce.HIGH_INCOME_BY_WORKCLASS_SQL,
     }
