@@ -46,11 +46,16 @@ def test_year_imputation(spark):
     rows += [dict(GOOD_PLANE, tailnum="N103", manufacturer="M1", model="Y", year=None),
              dict(GOOD_PLANE, tailnum="N104", manufacturer=None, model="X", year=None),
              dict(GOOD_PLANE, tailnum="N105", manufacturer="M1", model=None, year="NA")]
-    out = repair.repair_planes(planes(spark, rows)).orderBy("tailnum").collect()
+    out = repair.repair_planes(planes(spark, rows), 2024).orderBy("tailnum").collect()
     assert [r["year"] for r in out] == [1996, 2004, 1996, 1996, None, 1996]
     assert [r["age"] for r in out] == [28, 20, 28, 28, None, 28]
 
 
+def test_age_defaults_to_current_year(spark):
+    out = repair.repair_planes(planes(spark, [dict(GOOD_PLANE, year="2001")])).collect()
+    assert out[0]["age"] == datetime.date.today().year - 2001
+
+
 def test_speed_fill(spark):
     rows = [dict(GOOD_PLANE, tailnum=f"N10{i}", speed=s, seats=n) for i, (s, n) in
             enumerate([(None, "100"), ("90", "100"), (None, None), ("NA", "90")])]
