@@ -47,36 +47,41 @@ PROFILE_RSD = 0.01
 EXACT_BELOW = 1000
 
 
+def _cells(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Unpivot ``columns`` to (column_name, v) text cells, inside the scan stage."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+        for c in columns
+    ])))
+
+
 def _profile_estimates(name: str, df: DataFrame) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count("*").alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), PROFILE_RSD).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-    return wide.selectExpr(
-        f"'{name}' as table_name",
-        "__rows as rows",
-        f"stack({len(cols)}, {entries}) as (column_name, nulls, distinct_approx)",
-    )
+    """Rows, NULLs and a HyperLogLog++ estimate of distinct values, per column.
+
+    The table is unpivoted to cells and aggregated per column name, so each task keeps one
+    small sketch per column and the aggregate stays narrow however many columns there are
+    (a wide row of sketches would exceed the fields whole-stage codegen compiles).
+    """
+    return _cells(df, df.columns).groupBy("column_name").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("v").isNull()).alias("nulls"),
+        F.approx_count_distinct("v", PROFILE_RSD).alias("distinct_approx"),
+    ).select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_approx")
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table_name, column_name): ``rows``, ``nulls`` and ``distinct_approx``.
 
     Pass one scans each table once for exact row and NULL counts and a HyperLogLog++ estimate
-    of distinct non-NULL values per column. Only the small estimate table comes back to the
-    driver. Pass two recounts exactly the columns estimated below ``EXACT_BELOW``: those have
-    few values, so partial aggregation keeps that shuffle tiny, and the result is exact where
-    an estimate would be least trustworthy in relative terms.
+    of distinct non-NULL values per column. Only the small estimate table (one row per
+    column) comes back to the driver. Pass two recounts exactly the columns estimated below
+    ``EXACT_BELOW``: those have few values, so partial aggregation keeps that shuffle tiny,
+    and the result is exact where an estimate would be least trustworthy in relative terms.
     """
     parts = [_profile_estimates(name, df) for name, df in tables.items()]
     estimates = parts[0]
     for p in parts[1:]:
         estimates = estimates.unionByName(p)
-    # One row per column: small by construction, so it is brought back once and reused
-    # rather than recomputed by the final plan.
     rows = estimates.collect()
     schema = ("table_name string, column_name string, rows bigint, nulls bigint, "
               "distinct_approx bigint")
@@ -89,18 +94,12 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
             by_table.setdefault(r["table_name"], []).append(r["column_name"])
     if not by_table:
         return estimated
-    exact_parts = []
-    for name, cols in by_table.items():
-        df = tables[name]
-        long = df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
-            for c in cols
-        ])))
-        exact_parts.append(
-            long.where(F.col("v").isNotNull()).groupBy("column_name")
-            .agg(F.count_distinct("v").cast("bigint").alias("exact"))
-            .select(F.lit(name).alias("table_name"), "column_name", "exact")
-        )
+    exact_parts = [
+        _cells(tables[name], cols).where(F.col("v").isNotNull()).groupBy("column_name")
+        .agg(F.count_distinct("v").cast("bigint").alias("exact"))
+        .select(F.lit(name).alias("table_name"), "column_name", "exact")
+        for name, cols in by_table.items()
+    ]
     exact = exact_parts[0]
     for p in exact_parts[1:]:
         exact = exact.unionByName(p)

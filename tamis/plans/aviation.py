@@ -19,7 +19,7 @@ from tamis.plans import aviation_repair as repair
 from tamis.plans import aviation_reports as reports
 from tamis.plans import aviation_rules as rules
 from tamis.session import output_path
-from tamis.sources.sinks import roundtrip, write_flags_csv, write_parquet
+from tamis.sources.sinks import roundtrip, write_answers, write_flags_csv, write_parquet
 from tamis.sources.tables import read_table
 
 TABLES = ("airports", "planes", "flights")
@@ -349,15 +349,7 @@ def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> D
         "qr_most_interval": reports.most_flagged(flag_view, "I"),
     }
     answers.update({name: fn(star_view) for name, fn in BUSINESS_REPORTS.items()})
-    parts = []
-    for name, df in answers.items():
-        path = write_parquet(df, f"{out}/answers/{name}")
-        parts.append(spark.read.parquet(path).agg(F.count("*").alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return write_answers(spark, answers, f"{out}/answers")
 
 
 def flags_of(table: str) -> list[str]:

@@ -16,7 +16,7 @@ from tamis.functions.parse import trimmed_decimal_or_null
 from tamis.operators.rank import asc, desc, sort_by
 from tamis.operators.stats import correlation
 from tamis.session import output_path
-from tamis.sources.sinks import write_parquet
+from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
 # Columns that name or locate a community rather than measure it.
@@ -159,12 +159,4 @@ def crime_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     answers = {name: rank_by_max(table, m) for name, m in RANKED_MEASURES.items()}
     answers.update({name: correlation(table, x, y) for name, (x, y) in CORRELATED_PAIRS.items()})
     answers["cr_largest_share_column"] = largest_share_column(table)
-    parts = []
-    for name, df in answers.items():
-        p = write_parquet(df, f"{out}/answers/{name}")
-        parts.append(spark.read.parquet(p).agg(F.count("*").alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return write_answers(spark, answers, f"{out}/answers")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tamis.functions.parse import comma_decimal, day_first_timestamp
 from tamis.operators.rank import asc, desc, sort_by, top_per_group, top_rows
 from tamis.session import output_path
-from tamis.sources.sinks import write_parquet
+from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
 # Stock codes of gift vouchers start with this text.
@@ -186,12 +186,5 @@ def retail_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     out = out or output_path(spark, "retail_report", root)
     lines = retail_clean(spark, root, f"{out}/cleaned")
-    parts = []
-    for name, question in QUESTIONS.items():
-        path = write_parquet(question(lines), f"{out}/answers/{name}")
-        parts.append(spark.read.parquet(path).agg(F.count("*").alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    answers = {name: question(lines) for name, question in QUESTIONS.items()}
+    return write_answers(spark, answers, f"{out}/answers")

@@ -7,9 +7,16 @@ the write keeps its parallelism instead of collapsing into one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Answers written at the same time by ``write_answers``. Each is its own Spark job; running a
+# few at once overlaps their scheduling and lets small jobs share the executors.
+CONCURRENT_WRITES = 8
+
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, replacing earlier output; return the path."""
@@ -28,25 +35,33 @@ def write_flags_csv(df: DataFrame, path: str, prefix: str = "qa_",
 
 
 def _same_schema(left: DataFrame, right: DataFrame) -> bool:
-    return [(f.name, f.dataType) for f in left.schema] == [(f.name, f.dataType) for f in right.schema]
+    def shape(df: DataFrame) -> list:
+        return [(f.name, f.dataType) for f in df.schema]
+    return shape(left) == shape(right)
 
 
 def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """At most two marker rows: one if ``left`` has a row ``right`` lacks, one for the reverse.
+    """Marker rows: one if ``left`` has a row ``right`` lacks (as multisets), one per side.
 
-    Multiset difference is two distributed ``exceptAll`` plans, so it scales with the tables
-    and never brings rows to the driver.
+    Two multisets are equal when they have the same size and one holds nothing the other
+    lacks, so one distributed ``exceptAll`` and two counts decide it; no rows reach the
+    driver.
     """
-    extra = left.exceptAll(right).limit(1).select(F.lit(1).alias("d"))
-    missing = right.exceptAll(left).limit(1).select(F.lit(1).alias("d"))
-    return extra.unionByName(missing)
+    extra = left.exceptAll(right).limit(1).select(F.lit(1).alias("d"), F.lit(0).alias("side"))
+    sizes = (left.select(F.lit(0).alias("d"), F.lit(1).alias("side"))
+             .unionByName(right.select(F.lit(0).alias("d"), F.lit(-1).alias("side"))))
+    return extra.unionByName(sizes)
+
+
+def _verdict() -> F.Column:
+    return (F.coalesce(F.sum("d"), F.lit(0)) == 0) & (F.coalesce(F.sum("side"), F.lit(0)) == 0)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """One-row DataFrame with ``same``: equal column names, types and rows as a multiset."""
     if not _same_schema(left, right):
         return left.sparkSession.range(1).select(F.lit(False).alias("same"))
-    return _differences(left, right).agg((F.count("*") == 0).alias("same"))
+    return _differences(left, right).agg(_verdict().alias("same"))
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, path: str,
@@ -54,12 +69,29 @@ def roundtrip(spark: SparkSession, df: DataFrame, path: str,
     """Write ``df`` to ``path``, read it back and report ``rows`` read and ``same``."""
     write_parquet(df, path, files)
     back = spark.read.parquet(path)
-    counted = back.select(F.lit(1).alias("r"), F.lit(0).alias("d"))
-    if _same_schema(df, back):
-        flagged = _differences(df, back).select(F.lit(0).alias("r"), F.col("d"))
-    else:
-        flagged = spark.range(1).select(F.lit(0).alias("r"), F.lit(1).alias("d"))
-    return counted.unionByName(flagged).agg(
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows"),
-        (F.coalesce(F.sum("d"), F.lit(0)) == 0).alias("same"),
+    if not _same_schema(df, back):
+        return back.agg(F.count("*").alias("rows")).withColumn("same", F.lit(False))
+    return _differences(df, back).agg(
+        F.count_if(F.col("side") == -1).cast("bigint").alias("rows"),
+        _verdict().alias("same"),
     )
+
+
+def write_answers(spark: SparkSession, answers: Mapping[str, DataFrame], out: str,
+                  concurrent: int = CONCURRENT_WRITES) -> DataFrame:
+    """Write each named answer to ``out/NAME`` and return (report, rows) read back.
+
+    Answers are independent jobs, submitted from a few threads at once.
+    """
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        return write_parquet(df, f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        paths = dict(zip(answers, pool.map(write, answers.items())))
+    parts = [spark.read.parquet(path).agg(F.count("*").alias("rows"))
+             .select(F.lit(name).alias("report"), "rows") for name, path in paths.items()]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
