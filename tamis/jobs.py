@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     **{name: getattr(crime, name) for name in crime.CORRELATED_PAIRS},
     "cr_largest_share_column": crime.cr_largest_share_column,
     "communities_flag_counts": crime.communities_flag_counts,
+    "communities_audit": crime.communities_audit,
     "census_clean": census.census_clean,
     "ce_high_income_by_workclass": census.ce_high_income_by_workclass,
     "ce_income_classifier": census.ce_income_classifier,

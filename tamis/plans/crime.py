@@ -131,6 +131,14 @@ def cr_largest_share_column(spark: SparkSession, root: str) -> DataFrame:
     return largest_share_column(cleaned(spark, root))
 
 
+def communities_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every communities row, unchanged, with ``qa_<column>`` for each of its columns.
+
+    A flag is MN for a blank cell (NULL or only spaces), M for ``?`` and NULL when clean.
+    """
+    return flag_all(read_table(spark, root, "communities"))
+
+
 def communities_flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many cells of each communities column are blank (MN), unknown (M) or clean.
 

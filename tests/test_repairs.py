@@ -221,3 +221,13 @@ def test_census_labels(spark):
     assert [r["native_country"] for r in out] == [" United-States", " United-States", None]
     assert [r["married_status"] for r in out] == ["no-married", "married", "no-married"]
     assert [r["white_ratio"] for r in out] == ["white", "no-white", "no-white"]
+
+
+def test_communities_audit_keeps_rows(spark, scratch):
+    df = spark.createDataFrame([("a", " ? "), ("b", None), ("c", "0.2")],
+                               "communityname string, population string")
+    df.write.parquet(f"{scratch}/communities.parquet")
+    out = crime.communities_audit(spark, scratch).orderBy("communityname").collect()
+    assert [r["qa_population"] for r in out] == ["M", "MN", None]
+    assert [r["population"] for r in out] == [" ? ", None, "0.2"]
+    assert len(out[0]) == 4
