@@ -80,10 +80,12 @@ def spread(df: DataFrame) -> DataFrame:
     has fewer partitions than cores, which a large many-file table never has, so at scale the
     plan is unchanged. Both branches of a self-join reuse the same exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the table as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
