@@ -126,10 +126,36 @@ def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return PROCESSORS[table](raw(spark, root, table))
 
 
+# Route statistics up to this many rows are broadcast to the flights; beyond it the join is
+# shuffled. A row is two airport codes and an int, so the bound keeps the broadcast well under
+# 100 MB however large the flights table is.
+BROADCAST_ROUTES = 1_000_000
+
+
+def processed_flights_checked(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Processed flights whose route statistic is joined by a size-checked broadcast.
+
+    The statistic is aggregated once (partial aggregation, so a hot route costs nothing
+    extra), written under ``out`` and counted; it is broadcast only when its row count is
+    within ``BROADCAST_ROUTES``, so the flights are never shuffled by route for it.
+    """
+    repaired = repair.repair_flights(raw(spark, root, "flights"))
+    path = write_parquet(repair.route_air_time(repaired), f"{out}/route_air_time")
+    routes = spark.read.parquet(path)
+    if routes.count() <= BROADCAST_ROUTES:
+        routes = F.broadcast(routes)
+    return repair.enrich_flights(repaired, routes)
+
+
 def write_processed(spark: SparkSession, root: str, out: str, files: int | None = None
                     ) -> dict[str, str]:
-    return {t: write_parquet(processed(spark, root, t), f"{out}/processed/{t}", files)
-            for t in TABLES}
+    """Write processed airports, planes and flights under ``out/processed``."""
+    paths = {}
+    for t in TABLES:
+        df = (processed_flights_checked(spark, root, f"{out}/statistics") if t == "flights"
+              else processed(spark, root, t))
+        paths[t] = write_parquet(df, f"{out}/processed/{t}", files)
+    return paths
 
 
 def aviation_transform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -270,11 +270,16 @@ def route_air_time(flights: DataFrame) -> DataFrame:
     ).select("origin", "dest", F.col("air_time_expected").cast("int").alias("air_time_expected"))
 
 
-def enrich_flights(flights: DataFrame) -> DataFrame:
-    """Fill air and arrival times and add haul, season and delay classes (18 columns)."""
+def enrich_flights(flights: DataFrame, routes: DataFrame | None = None) -> DataFrame:
+    """Fill air and arrival times and add haul, season and delay classes (18 columns).
+
+    ``routes`` is the route statistic of these flights (``route_air_time``) when the caller
+    has already computed it, for example to broadcast it after checking its size.
+    """
     projected = (F.lit(PROJECTED_PER_MILE) * F.col("distance") + F.lit(PROJECTED_BASE)
                  ).cast("int")
-    with_route = flights.join(route_air_time(flights), ["origin", "dest"], "left")
+    routes = route_air_time(flights) if routes is None else routes
+    with_route = flights.join(routes, ["origin", "dest"], "left")
     stage = with_route.withColumn("air_time_projected", projected)
     air = F.coalesce(F.col("air_time"),
                      F.greatest(F.col("air_time_projected"), F.col("air_time_expected")))

@@ -50,3 +50,17 @@ def test_route_statistic_is_aggregated_before_join(spark):
     plan = _optimized(df)
     join_at = plan.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate [origin" in plan[join_at:]
+
+
+def test_checked_route_broadcast_matches_lazy_path(spark, scratch):
+    from tamis.plans import aviation
+    from tamis.sources.sinks import same_rows
+    from tests.conftest import odd_dir
+
+    root = odd_dir() or scale_dir("sf0.001")
+    checked = aviation.processed_flights_checked(spark, root, scratch)
+    lazy = aviation.processed(spark, root, "flights")
+    assert same_rows(checked, lazy).collect()[0]["same"] is True
+    plan = _plan(checked)
+    assert "BroadcastHashJoin [origin" in plan
+    assert "hashpartitioning(origin" not in plan
