@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.functions.parse import trimmed_decimal_or_null
+from tamis.functions.parse import integer_or_null, trimmed_decimal_or_null
 from tamis.operators.rank import asc, desc, sort_by
 from tamis.operators.stats import correlation
 from tamis.session import output_path
 from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
-# Columns that name or locate a community rather than measure it.
+# Columns that name or locate a community rather than measure it: the name stays text, the
+# numeric codes become integers.
 TEXT_COLUMNS = ("communityname",)
+CODE_COLUMNS = ("state", "county", "community", "fold")
 # Population-share columns compared by ``largest_share_column``, in tie-break order.
 SHARE_COLUMNS = ("racepctblack", "racePctWhite", "racePctAsian", "racePctHisp")
 
@@ -49,12 +51,20 @@ def nullify_unknown(df: DataFrame, token: str = "?") -> DataFrame:
     return df.select([F.nullif(F.col(f"`{c}`"), F.lit(token)).alias(c) for c in df.columns])
 
 
+def _clean_cell(c: str):
+    if c in TEXT_COLUMNS:
+        return F.col(f"`{c}`")
+    if c in CODE_COLUMNS:
+        return integer_or_null(F.trim(F.col(f"`{c}`"))).alias(c)
+    return trimmed_decimal_or_null(f"`{c}`").alias(c)
+
+
 def clean_communities(raw: DataFrame) -> DataFrame:
-    """Every measure trimmed and read as double; names stay text. One projection."""
-    return raw.select([
-        F.col(f"`{c}`") if c in TEXT_COLUMNS else trimmed_decimal_or_null(f"`{c}`").alias(c)
-        for c in raw.columns
-    ])
+    """Cells trimmed; codes read as int, measures as double, names kept. One projection.
+
+    Empty text, ``?`` and anything that is not a number become NULL.
+    """
+    return raw.select([_clean_cell(c) for c in raw.columns])
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
