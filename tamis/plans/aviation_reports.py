@@ -285,5 +285,8 @@ def quality_family_counts(flag_view: DataFrame) -> DataFrame:
 
 
 def most_flagged(flag_view: DataFrame, family: str) -> DataFrame:
-    """The flag column with the greatest count of ``family``; ties to the greatest name."""
-    return arg_max(quality_matrix(flag_view), "Var", family)
+    """The flag column with the greatest count of ``family``; ties to the greatest name.
+
+    Counts only that family: 34 conditional counts in one scan, not the whole matrix.
+    """
+    return arg_max(issue_matrix(flag_view, star_flag_columns(), [family]), "Var", family)
