@@ -65,13 +65,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one audit, repair or report job.")
     parser.add_argument("name", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding the raw tables as NAME.parquet")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tamis-{args.name}").getOrCreate()
     result = JOBS[args.name](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -39,9 +39,9 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def census_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean census rows, write them as Parquet and return the written table."""
-    out = out or output_path(spark, "census", root, "cleaned")
-    path = write_parquet(cleaned(spark, root), out)
+    """Clean census rows, write them to ``out/census`` and return that table."""
+    out = out or output_path(spark, "census", root)
+    path = write_parquet(cleaned(spark, root), f"{out}/census")
     return spark.read.parquet(path)
 
 

@@ -47,9 +47,9 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the invoice lines, write them as Parquet and return the written table."""
-    out = out or output_path(spark, "retail", root, "cleaned")
-    path = write_parquet(cleaned(spark, root), out)
+    """Clean the invoice lines, write them to ``out/invoice_lines`` and return that table."""
+    out = out or output_path(spark, "retail", root)
+    path = write_parquet(cleaned(spark, root), f"{out}/invoice_lines")
     return spark.read.parquet(path)
 
 

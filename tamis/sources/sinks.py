@@ -19,7 +19,12 @@ CONCURRENT_WRITES = 8
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output; return the path."""
+    """Write ``df`` as Parquet at ``path``, replacing earlier output; return the path.
+
+    Jobs call it only with folders they name themselves (``out/audited/flights``,
+    ``out/answers/NAME``), never with a caller's ``out`` itself, so a rerun replaces the job's
+    own output and nothing else.
+    """
     out = df.repartition(files) if files else df
     out.write.mode("overwrite").parquet(path)
     return path
@@ -53,7 +58,7 @@ def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
     return extra.unionByName(sizes)
 
 
-def _verdict() -> F.Column:
+def _are_equal() -> F.Column:
     return (F.coalesce(F.sum("d"), F.lit(0)) == 0) & (F.coalesce(F.sum("side"), F.lit(0)) == 0)
 
 
@@ -61,7 +66,7 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """One-row DataFrame with ``same``: equal column names, types and rows as a multiset."""
     if not _same_schema(left, right):
         return left.sparkSession.range(1).select(F.lit(False).alias("same"))
-    return _differences(left, right).agg(_verdict().alias("same"))
+    return _differences(left, right).agg(_are_equal().alias("same"))
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, path: str,
@@ -73,7 +78,7 @@ def roundtrip(spark: SparkSession, df: DataFrame, path: str,
         return back.agg(F.count("*").alias("rows")).withColumn("same", F.lit(False))
     return _differences(df, back).agg(
         F.count_if(F.col("side") == -1).cast("bigint").alias("rows"),
-        _verdict().alias("same"),
+        _are_equal().alias("same"),
     )
 
 

@@ -1,4 +1,7 @@
-"""Boundary rows for the aviation repairs, retail parsing, crime and census cleaning."""
+"""Boundary rows for the aviation repairs, retail parsing, crime and census cleaning.
+
+All rows here are made up for the tests, malformed values included on purpose.
+"""
 
 from __future__ import annotations
 

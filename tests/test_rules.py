@@ -1,4 +1,7 @@
-"""Boundary rows for the quality rules, one expected code per hand-written value."""
+"""Boundary rows for the quality rules, one expected code per hand-written value.
+
+All rows here are made up for the tests, malformed values included on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Readers and writers: CSV extracts with and without a schema, flag CSV, fixed schemas."""
+"""Readers and writers: CSV extracts with and without a schema, flag CSV, fixed schemas.
+
+All rows here are made up for the tests, malformed values included on purpose.
+"""
 
 from __future__ import annotations
 

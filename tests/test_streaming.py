@@ -1,4 +1,7 @@
-"""The streaming flight audit: every row exactly once, across restarts and interrupted batches."""
+"""The streaming flight audit: every row exactly once, across restarts and interrupted batches.
+
+All rows here are made up for the tests, malformed values included on purpose.
+"""
 
 from __future__ import annotations
 
