@@ -8,6 +8,8 @@ their own output back, so later steps start from the files rather than recomputi
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,12 +179,18 @@ def stage_tables_roundtrip(spark: SparkSession, root: str, out: str | None = Non
                            files: int | None = None) -> DataFrame:
     """Persist the six stage tables under one root and check each reads back unchanged."""
     out = out or output_path(spark, "stage_tables", root)
-    parts = []
-    for stage, build in (("audited", audited), ("processed", processed)):
-        for t in TABLES:
-            checked = roundtrip(spark, build(spark, root, t), f"{out}/{stage}/{t}", files)
-            parts.append(checked.select(F.lit(stage).alias("stage"),
-                                        F.lit(t).alias("table_name"), "rows", "same"))
+    stages = [(stage, build, t) for stage, build in (("audited", audited), ("processed", processed))
+              for t in TABLES]
+
+    def check(item) -> DataFrame:
+        stage, build, t = item
+        checked = roundtrip(spark, build(spark, root, t), f"{out}/{stage}/{t}", files)
+        return checked.select(F.lit(stage).alias("stage"), F.lit(t).alias("table_name"),
+                              "rows", "same")
+
+    # The six writes are independent Spark jobs; a few threads submit them together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = list(pool.map(check, stages))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -357,14 +365,22 @@ def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> D
     quality and business question into ``out/answers/NAME``, and returns (report, rows).
     """
     out = out or output_path(spark, "aviation_report", root)
-    audited_paths = write_audited(spark, root, out)
-    processed_paths = write_processed(spark, root, out)
+    # The audited and processed stages do not depend on each other, nor do the two views:
+    # each pair is written by two concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        audited_job = pool.submit(write_audited, spark, root, out)
+        processed_job = pool.submit(write_processed, spark, root, out)
+        audited_paths, processed_paths = audited_job.result(), processed_job.result()
     a = {t: spark.read.parquet(p) for t, p in audited_paths.items()}
     p = {t: spark.read.parquet(q) for t, q in processed_paths.items()}
-    flags = write_parquet(reports.flag_star(a["flights"], a["airports"], a["planes"]),
-                          f"{out}/views/flag_star")
-    star_path = write_parquet(reports.star(p["flights"], p["airports"], p["planes"]),
-                              f"{out}/views/flight_star")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        flags_job = pool.submit(write_parquet,
+                                reports.flag_star(a["flights"], a["airports"], a["planes"]),
+                                f"{out}/views/flag_star")
+        star_job = pool.submit(write_parquet,
+                               reports.star(p["flights"], p["airports"], p["planes"]),
+                               f"{out}/views/flight_star")
+        flags, star_path = flags_job.result(), star_job.result()
     flag_view = spark.read.parquet(flags)
     star_view = spark.read.parquet(star_path)
     answers = {
