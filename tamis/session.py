@@ -11,34 +11,34 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for stage tables and checkpoints.
+    """Return the shared folder for stage tables and checkpoints, the same in every session.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set with ``setCheckpointDir``). When
-    neither is set and the session runs in local mode, a new temporary folder is made and
-    registered as the checkpoint directory; on a cluster an unset value is an error.
+    The folder is the configured ``spark.checkpoint.dir`` itself. ``getCheckpointDir`` ends in
+    a random folder of the running session, so where only ``setCheckpointDir`` was called its
+    parent is taken. When neither is set and the session runs in local mode, a new temporary
+    folder is made and registered; on a cluster an unset value is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder"
-        )
-    folder = tempfile.mkdtemp(prefix="tamis-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tamis-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def source_key(root: str) -> str:
@@ -56,3 +56,23 @@ def output_path(spark: SparkSession, job: str, root: str, *parts: str) -> str:
     own output.
     """
     return "/".join([shared_dir(spark), "tamis", job, source_key(root), *parts])
+
+
+def run_path(spark: SparkSession, job: str) -> str:
+    """A new output folder for one call of ``job``.
+
+    A later call never touches the files an earlier call's lazy result still reads.
+    """
+    return "/".join([shared_dir(spark), "tamis", job, f"run-{uuid.uuid4().hex}"])
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of ``job`` in the shared storage and read it back.
+
+    Cuts the lineage at a table every executor can reach, so a lost executor costs only the
+    tasks that read it.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
