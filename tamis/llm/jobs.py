@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm import language, line_dedup, mixing, token_counts, top_k, warc
+from tamis.llm import (
+    context_tree, decontaminate, language, line_dedup, mixing, token_counts, top_k, warc,
+)
+from tamis.llm import personal_data as personal
 from tamis.session import run_path
 from tamis.sources.tables import table_path
 
@@ -63,3 +66,28 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The training mixture of all sources, none read more than twice."""
     documents = _table(spark, root, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(documents).drop("text")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    held_out = language.held_out("doc_id", 7, 2)
+    scores = context_tree.score_texts(_table(spark, root, "documents"), ~held_out)
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item found in a document, with its similarity and place."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found = decontaminate.find_leaks(documents, _table(spark, root, "benchmark"))
+    return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts of the fixed kinds, and all spans."""
+    found = personal.find_personal_data(_table(spark, root, "documents"))
+    counts = [personal.count_kind("base", kind).alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts,
+                        F.sha2(personal.span_text("base"), 256).alias("base_sha256"),
+                        personal.span_text("spans").alias("spans"))

@@ -73,7 +73,14 @@ class TokenCounter:
         return total
 
 
-_COUNTERS: dict[int, TokenCounter] = {}
+_COUNTERS: dict[str, TokenCounter] = {}
+
+
+def worker_counter(definition: str, whole: frozenset[str]) -> TokenCounter:
+    """The counter of this Python process, so that later tasks keep what it has counted."""
+    if definition not in _COUNTERS:
+        _COUNTERS[definition] = TokenCounter(definition, whole)
+    return _COUNTERS[definition]
 
 
 def _check(definition: dict) -> None:
@@ -101,11 +108,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
 
     @F.pandas_udf("bigint")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        definition, whole = shared.value
-        key = hash(definition)
-        if key not in _COUNTERS:  # a reused worker keeps what it has counted
-            _COUNTERS[key] = TokenCounter(definition, whole)
-        count = _COUNTERS[key].count
+        count = worker_counter(*shared.value).count
         for texts in batches:
             yield pd.Series([count(t) for t in texts], dtype="int64")
 
