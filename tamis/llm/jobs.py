@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.llm import (
-    context_tree, decontaminate, language, line_dedup, mixing, token_counts, top_k, warc,
+    context_tree, decontaminate, language, line_dedup, mixing, ngram_join, token_counts, top_k, warc,
 )
 from tamis.llm import personal_data as personal
 from tamis.session import run_path
@@ -91,3 +91,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(personal.span_text("base"), 256).alias("base_sha256"),
                         personal.span_text("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    found = ngram_join.join_similar(_table(spark, root, "documents"), size=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles",
+                        F.col("component").alias("component_id"))
