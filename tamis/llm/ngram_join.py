@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.llm.components import connected_components
@@ -120,31 +120,48 @@ def prefix_records(documents: DataFrame, size: int, percent: int) -> DataFrame:
 def shared_postings(classes: DataFrame) -> DataFrame:
     """One row per document and prefix shingle that another document's prefix holds too.
 
-    ``level`` is the least number of matches whose prefix includes the shingle. Documents with
-    fewer such shingles than the matches they ask for cannot be similar to any other.
+    ``place`` is the shingle's position in the prefix and ``met`` the number of such shingles.
+    Documents with fewer of them than the matches they ask for are similar to no other.
     """
-    place = F.col("place") - F.size("prefix") + F.col("matches") + 1
-    postings = (classes.select("id", "n", "matches", "prefix", F.posexplode("prefix")
-                               .alias("place", "shingle"))
-                .select("shingle", "id", "n", "matches", F.greatest(place, F.lit(1)).alias("level")))
+    postings = classes.select("id", "n", F.size("prefix").alias("length"), "matches",
+                              F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     found = stage(postings.join(shared, "shingle").drop("held"), "shared_shingles")
     enough = found.groupBy("id", "matches").agg(F.count("*").alias("met")).where("met >= matches")
-    return stage(found.join(enough.select("id"), "id", "left_semi"), "shared_shingles")
+    return stage(found.drop("matches").join(enough.select("id", "met"), "id"), "shared_shingles")
 
 
-def candidate_pairs(postings: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of a document in each table that share enough of their prefixes."""
-    others = others.select([F.col(c).alias(f"other_{c}") for c in others.columns])
-    small, large = F.least("n", "other_n"), F.greatest("n", "other_n")
-    met = postings.join(others, F.col("shingle") == F.col("other_shingle")).where(
-        (F.col("id") != F.col("other_id")) & (F.col("group") != F.col("other_group"))
-        & (100 * small >= percent * large))
-    asked = F.least("matches", "other_matches")
-    counts = F.count_if(F.greatest("level", "other_level") <= asked)
-    return (met.groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"),
-                        asked.alias("asked"))
-            .agg(counts.alias("met")).where("met >= asked").select("a", "b"))
+def _overlap(percent: int) -> Column:
+    """Shingles that two similar documents of sizes ``n`` and ``other_n`` share at least."""
+    return F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+
+
+def candidate_pairs(postings: DataFrame, others: DataFrame, prefixes: DataFrame, percent: int,
+                    ) -> DataFrame:
+    """Pairs ``a, b`` of documents, one from each table, whose prefixes have enough in common.
+
+    The sizes of two documents tell how much they must share, and so how short the prefixes are
+    that must have one shingle in common. Such pairs are then held to the number of matches that
+    the whole stored prefixes of both allow to ask for.
+    """
+    def named(df: DataFrame) -> DataFrame:
+        return df.select([F.col(c).alias(f"other_{c}") for c in df.columns])
+
+    overlap = _overlap(percent)
+    met = postings.join(named(others), F.col("shingle") == F.col("other_shingle")).where(
+        (F.col("group") != F.col("other_group"))
+        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        & (F.col("place") <= F.col("n") - overlap)
+        & (F.col("other_place") <= F.col("other_n") - overlap))
+    pairs = met.select(F.least("id", "other_id").alias("id"),
+                       F.greatest("id", "other_id").alias("other_id")).distinct()
+    matches = overlap + F.least(F.size("prefix") - F.col("n"),
+                                F.size("other_prefix") - F.col("other_n"))
+    first = F.slice("prefix", 1, (F.col("n") - overlap + matches).cast("int"))
+    second = F.slice("other_prefix", 1, (F.col("other_n") - overlap + matches).cast("int"))
+    return (pairs.join(prefixes, "id").join(named(prefixes), "other_id")
+            .where(F.size(F.array_intersect(first, second)) >= matches)
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -182,18 +199,20 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     records = stage(prefix_records(rows, size, percent), "prefixes")
     classes = records.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.min_by(F.struct("n", "matches", "prefix"), "id").alias("first"))
-    postings = shared_postings(classes.select("id", "first.*"))
+    classes = stage(classes.select("digest", "id", "first.*"), "shingle_classes")
+    postings = shared_postings(classes)
     wanted = postings.select("id").distinct()
     texts = stage(rows.join(wanted, "id", "left_semi"), "compared_texts")
+    prefixes = stage(classes.select("id", "n", "prefix").join(wanted, "id", "left_semi"), "prefixes")
 
     alone = postings.withColumn("group", F.col("id"))
     columns = F.struct(*alone.columns)
     hubs = None
-    for turn in range(HUBS):
-        order = F.xxhash64("id", F.lit(turn))
+    for turn in range(HUBS):  # documents with little of their own come first
+        order = F.struct(-F.col("met"), F.xxhash64("id", F.lit(turn)))
         hub = alone.groupBy("shingle").agg(F.min_by(columns, order).alias("hub")).select("hub.*")
         hubs = hub if hubs is None else hubs.unionByName(hub)
-    near_hubs = candidate_pairs(alone, hubs.distinct(), percent)
+    near_hubs = candidate_pairs(alone, hubs.distinct(), prefixes, percent)
     links = stage(similar_pairs(near_hubs, texts, size, percent), "links")
 
     known = connected_components(links)
@@ -202,7 +221,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     open_shingles = mixed.where("low < high").select("shingle")
     rest = stage(grouped.join(open_shingles, "shingle", "left_semi"), "open_shingles")
-    others = candidate_pairs(rest, rest, percent)
+    others = candidate_pairs(rest, rest, prefixes, percent)
     more = stage(similar_pairs(others, texts, size, percent), "links")
 
     parts = stage(connected_components(links.unionByName(more)), "components")
