@@ -5,8 +5,6 @@ from tamis.functions.parse import (
     day_first_timestamp,
     decimal_or_null,
     integer_or_null,
-    is_decimal_text,
-    is_integer_text,
     is_na,
     trimmed_decimal_or_null,
 )
@@ -16,6 +14,6 @@ from tamis.functions.text import add_minutes_to_clock, clock_text, contains_any,
 __all__ = [
     "Rule", "add_minutes_to_clock", "apply_rules", "clock_text", "comma_decimal",
     "contains_any", "day_first_timestamp", "decimal_or_null", "first_match", "flag_columns",
-    "integer_or_null", "is_decimal_text", "is_integer_text", "is_na", "keyword_class",
+    "integer_or_null", "is_na", "keyword_class",
     "trimmed_decimal_or_null",
 ]

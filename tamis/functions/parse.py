@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text patterns for numbers written in plain decimal notation.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Whole-text patterns for numbers written in plain decimal notation. They end in \z because $
+# also matches before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # The token the extracts use for "not available".
 NA_TOKEN = "NA"
@@ -30,14 +31,6 @@ def is_na(c: str | Column) -> Column:
     return c.isNull() | (c == F.lit(NA_TOKEN))
 
 
-def is_integer_text(c: str | Column) -> Column:
-    return F.coalesce(col(c).rlike(INTEGER_TEXT), F.lit(False))
-
-
-def is_decimal_text(c: str | Column) -> Column:
-    return F.coalesce(col(c).rlike(DECIMAL_TEXT), F.lit(False))
-
-
 def integer_or_null(c: str | Column, type_name: str = "int") -> Column:
     """Whole-text integer as ``type_name``; NULL for NULL, ``NA``, other text or overflow."""
     c = col(c)
@@ -65,7 +58,7 @@ def comma_decimal(c: str | Column, precision: int = 18, scale: int = 4) -> Colum
 
 
 # day/month/year hour:minute, one- or two-digit day, month and hour, two-digit minute.
-DAY_FIRST_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+DAY_FIRST_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def day_first_timestamp(c: str | Column) -> Column:

@@ -52,5 +52,5 @@ def add_minutes_to_clock(clock: str | Column, minutes: Column) -> Column:
 
     950 + 70 gives ``1100``; 2330 + 45 gives ``015``. NULL when either input is unusable.
     """
-    total = F.pmod(clock_minutes(clock) + minutes, F.lit(1440))
+    total = F.pmod(clock_minutes(clock) + minutes.cast("bigint"), F.lit(1440))
     return clock_text(F.floor(total / 60).cast("int"), F.pmod(total, F.lit(60)))

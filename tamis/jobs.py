@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.plans import aviation, census, crime, retail
-from tamis.streaming.flight_audit import flights_audit_stream
+from tamis.plans import aviation, census, crime, extracts, retail
+from tamis.streaming.flight_audit import flights_audit_histogram_stream, flights_audit_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,12 @@ JOBS: dict[str, Job] = {
     "retail_clean": retail.retail_clean,
     "retail_report": retail.retail_report,
     **{name: getattr(retail, name) for name in retail.QUESTIONS},
+    "rt_country_revenue_by_month": retail.rt_country_revenue_by_month,
+    "rt_bought_together": retail.rt_bought_together,
+    "retail_quarantine": retail.retail_quarantine,
+    "extracts_dedup": extracts.extracts_dedup,
+    "flights_broken_keys": extracts.flights_broken_keys,
+    "flights_audit_histogram_stream": flights_audit_histogram_stream,
     "crime_report": crime.crime_report,
     **{name: getattr(crime, name) for name in crime.RANKED_MEASURES},
     **{name: getattr(crime, name) for name in crime.CORRELATED_PAIRS},

@@ -7,8 +7,9 @@ its share to a few numbers before anything moves.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,11 +41,9 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of HyperLogLog++; about 1% typical error.
-PROFILE_RSD = 0.01
-# Columns whose estimate falls below this are recounted exactly. With a 1% error an exact
-# count under 100 cannot be estimated anywhere near this bound.
-EXACT_BELOW = 1000
+# Binary logarithm of the registers of a column's sketch; about 1% typical error, and exact for
+# the few values of a category column.
+SKETCH_BITS = 14
 
 
 def _cells(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -55,56 +54,18 @@ def _cells(df: DataFrame, columns: list[str]) -> DataFrame:
     ])))
 
 
-def _profile_estimates(name: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs and a HyperLogLog++ estimate of distinct values, per column.
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per (table_name, column_name): ``rows``, ``nulls`` and ``distinct_approx``.
 
-    The table is unpivoted to cells and aggregated per column name, so each task keeps one
-    small sketch per column and the aggregate stays narrow however many columns there are
-    (a wide row of sketches would exceed the fields whole-stage codegen compiles).
+    Each table is scanned once. Its cells are aggregated per column name, so a task keeps one small
+    sketch of distinct non-NULL values per column however many rows or columns there are. Values
+    are prefixed, because a sketch ignores empty text.
     """
-    return _cells(df, df.columns).groupBy("column_name").agg(
+    parts = [_cells(df, df.columns).groupBy("column_name").agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("v").isNull()).alias("nulls"),
-        F.approx_count_distinct("v", PROFILE_RSD).alias("distinct_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.concat(F.lit("v"), "v"), F.lit(SKETCH_BITS))), F.lit(0)).alias("distinct_approx"),
     ).select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_approx")
-
-
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per (table_name, column_name): ``rows``, ``nulls`` and ``distinct_approx``.
-
-    Pass one scans each table once for exact row and NULL counts and a HyperLogLog++ estimate
-    of distinct non-NULL values per column. Only the small estimate table (one row per
-    column) comes back to the driver. Pass two recounts exactly the columns estimated below
-    ``EXACT_BELOW``: those have few values, so partial aggregation keeps that shuffle tiny,
-    and the result is exact where an estimate would be least trustworthy in relative terms.
-    """
-    parts = [_profile_estimates(name, df) for name, df in tables.items()]
-    estimates = parts[0]
-    for p in parts[1:]:
-        estimates = estimates.unionByName(p)
-    rows = estimates.collect()
-    schema = ("table_name string, column_name string, rows bigint, nulls bigint, "
-              "distinct_approx bigint")
-    estimated = spark.createDataFrame(
-        [(r["table_name"], r["column_name"], int(r["rows"]), int(r["nulls"]),
-          int(r["distinct_approx"])) for r in rows], schema)
-    by_table: dict[str, list[str]] = {}
-    for r in rows:
-        if r["distinct_approx"] < EXACT_BELOW:
-            by_table.setdefault(r["table_name"], []).append(r["column_name"])
-    if not by_table:
-        return estimated
-    exact_parts = [
-        _cells(tables[name], cols).where(F.col("v").isNotNull()).groupBy("column_name")
-        .agg(F.count_distinct("v").cast("bigint").alias("exact"))
-        .select(F.lit(name).alias("table_name"), "column_name", "exact")
-        for name, cols in by_table.items()
-    ]
-    exact = exact_parts[0]
-    for p in exact_parts[1:]:
-        exact = exact.unionByName(p)
-    joined = estimated.join(exact, ["table_name", "column_name"], "left")
-    return joined.select(
-        "table_name", "column_name", "rows", "nulls",
-        F.coalesce(F.col("exact"), F.col("distinct_approx")).alias("distinct_approx"),
-    )
+        for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

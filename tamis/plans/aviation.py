@@ -20,7 +20,7 @@ from tamis.operators.stats import column_profile
 from tamis.plans import aviation_repair as repair
 from tamis.plans import aviation_reports as reports
 from tamis.plans import aviation_rules as rules
-from tamis.session import output_path
+from tamis.session import output_path, run_path, stage
 from tamis.sources.sinks import roundtrip, write_answers, write_flags_csv, write_parquet
 from tamis.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def aviation_audit(spark: SparkSession, root: str, out: str | None = None) -> Da
     Output: (table_name, flag_column, code, n) for every code that occurs, NULL included.
     The counts are taken from the written tables, so the audit runs once.
     """
-    out = out or output_path(spark, "aviation", root)
+    out = out or run_path(spark, "aviation")
     paths = write_audited(spark, root, out)
     parts = [
         flag_histogram(spark.read.parquet(paths[t]), rules.flags_of(t), {"table_name": t})
@@ -114,7 +114,7 @@ def flights_repair(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flights_enrich(spark: SparkSession, root: str) -> DataFrame:
-    return repair.process_flights(raw(spark, root, "flights"))
+    return processed_flights(spark, root)
 
 
 PROCESSORS = {
@@ -128,25 +128,14 @@ def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return PROCESSORS[table](raw(spark, root, table))
 
 
-# Route statistics up to this many rows are broadcast to the flights; beyond it the join is
-# shuffled. A row is two airport codes and an int, so the bound keeps the broadcast well under
-# 100 MB however large the flights table is.
-BROADCAST_ROUTES = 1_000_000
+def processed_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Processed flights whose route statistic is written first and read back.
 
-
-def processed_flights_checked(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Processed flights whose route statistic is joined by a size-checked broadcast.
-
-    The statistic is aggregated once (partial aggregation, so a hot route costs nothing
-    extra), written under ``out`` and counted; it is broadcast only when its row count is
-    within ``BROADCAST_ROUTES``, so the flights are never shuffled by route for it.
+    Spark then knows how large the statistic is and broadcasts it where it fits, so the flights
+    need not be shuffled by route.
     """
     repaired = repair.repair_flights(raw(spark, root, "flights"))
-    path = write_parquet(repair.route_air_time(repaired), f"{out}/route_air_time")
-    routes = spark.read.parquet(path)
-    if routes.count() <= BROADCAST_ROUTES:
-        routes = F.broadcast(routes)
-    return repair.enrich_flights(repaired, routes)
+    return repair.enrich_flights(repaired, stage(repair.route_air_time(repaired), "route_air_time"))
 
 
 def write_processed(spark: SparkSession, root: str, out: str, files: int | None = None
@@ -154,15 +143,14 @@ def write_processed(spark: SparkSession, root: str, out: str, files: int | None
     """Write processed airports, planes and flights under ``out/processed``."""
     paths = {}
     for t in TABLES:
-        df = (processed_flights_checked(spark, root, f"{out}/statistics") if t == "flights"
-              else processed(spark, root, t))
+        df = processed_flights(spark, root) if t == "flights" else processed(spark, root, t)
         paths[t] = write_parquet(df, f"{out}/processed/{t}", files)
     return paths
 
 
 def aviation_transform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write processed airports, planes and flights; report rows and columns of each."""
-    out = out or output_path(spark, "aviation", root)
+    out = out or run_path(spark, "aviation")
     paths = write_processed(spark, root, out)
     parts = []
     for t in TABLES:
@@ -179,13 +167,15 @@ def stage_tables_roundtrip(spark: SparkSession, root: str, out: str | None = Non
                            files: int | None = None) -> DataFrame:
     """Persist the six stage tables under one root and check each reads back unchanged."""
     out = out or output_path(spark, "stage_tables", root)
-    stages = [(stage, build, t) for stage, build in (("audited", audited), ("processed", processed))
+    stages = [(step, build, t) for step, build in (("audited", audited), ("processed", processed))
               for t in TABLES]
 
     def check(item) -> DataFrame:
-        stage, build, t = item
-        checked = roundtrip(spark, build(spark, root, t), f"{out}/{stage}/{t}", files)
-        return checked.select(F.lit(stage).alias("stage"), F.lit(t).alias("table_name"),
+        step, build, t = item
+        df = processed_flights(spark, root) if (step, t) == ("processed", "flights") else build(
+            spark, root, t)
+        checked = roundtrip(spark, df, f"{out}/{step}/{t}", files)
+        return checked.select(F.lit(step).alias("stage"), F.lit(t).alias("table_name"),
                               "rows", "same")
 
     # The six writes are independent Spark jobs; a few threads submit them together.
@@ -200,11 +190,14 @@ def stage_tables_roundtrip(spark: SparkSession, root: str, out: str | None = Non
 # ---------------------------------------------------------------- star views
 
 
+def flight_star(spark: SparkSession, root: str, flights: DataFrame) -> DataFrame:
+    return reports.star(flights, processed(spark, root, "airports"),
+                        processed(spark, root, "planes"))
+
+
 def flight_star_view(spark: SparkSession, root: str) -> DataFrame:
     """Processed flights joined to origin and destination airports and to planes."""
-    airports = processed(spark, root, "airports")
-    return reports.star(processed(spark, root, "flights"), airports,
-                        processed(spark, root, "planes"))
+    return flight_star(spark, root, processed_flights(spark, root))
 
 
 def flag_star(spark: SparkSession, root: str) -> DataFrame:
@@ -213,9 +206,16 @@ def flag_star(spark: SparkSession, root: str) -> DataFrame:
                              audited(spark, root, "planes"))
 
 
-def _on_star(report):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return report(flight_star_view(spark, root))
+def _on_star(report, air_time: bool = False):
+    """A job that asks ``report`` of the flight star, passing on the report's own arguments.
+
+    Only reports on filled air times need the route statistic; for the others the planner drops
+    its join, so it is not computed beforehand.
+    """
+    def job(spark: SparkSession, root: str, **arguments) -> DataFrame:
+        flights = (processed_flights if air_time else
+                   lambda spark, root: processed(spark, root, "flights"))(spark, root)
+        return report(flight_star(spark, root, flights), **arguments)
     job.__doc__ = report.__doc__
     return job
 
@@ -226,11 +226,11 @@ fl_avg_delays = _on_star(reports.avg_delays)
 fl_avg_delay_by_region = _on_star(reports.avg_delay_by_region)
 fl_total_delay_by_year = _on_star(reports.total_delay_by_year)
 fl_total_delay_by_year_region = _on_star(reports.total_delay_by_year_region)
-fl_avg_air_time = _on_star(reports.avg_air_time)
-fl_avg_air_time_by_region = _on_star(reports.avg_air_time_by_region)
-fl_avg_air_time_by_route = _on_star(reports.avg_air_time_by_route)
-fl_total_air_time_by_year = _on_star(reports.total_air_time_by_year)
-fl_total_air_time_by_region = _on_star(reports.total_air_time_by_region)
+fl_avg_air_time = _on_star(reports.avg_air_time, air_time=True)
+fl_avg_air_time_by_region = _on_star(reports.avg_air_time_by_region, air_time=True)
+fl_avg_air_time_by_route = _on_star(reports.avg_air_time_by_route, air_time=True)
+fl_total_air_time_by_year = _on_star(reports.total_air_time_by_year, air_time=True)
+fl_total_air_time_by_region = _on_star(reports.total_air_time_by_region, air_time=True)
 fl_avg_distance = _on_star(reports.avg_distance)
 fl_avg_distance_by_region = _on_star(reports.avg_distance_by_region)
 fl_avg_distance_by_route = _on_star(reports.avg_distance_by_route)
@@ -244,7 +244,7 @@ fl_farthest_from_origin = _on_star(reports.farthest_from_origin)
 fl_flights_by_month_dest = _on_star(reports.flights_by_month_dest)
 fl_top_model = _on_star(reports.top_model)
 fl_flights_by_dest_model = _on_star(reports.flights_by_dest_model)
-fl_avg_engines_by_haul = _on_star(reports.avg_engines_by_haul)
+fl_avg_engines_by_haul = _on_star(reports.avg_engines_by_haul, air_time=True)
 fl_top_season = _on_star(reports.top_season)
 fl_flights_by_dest_season = _on_star(reports.flights_by_dest_season)
 fl_top_delay_categories = _on_star(reports.top_delay_categories)
@@ -329,7 +329,7 @@ def repair_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Bad values left after the repairs; four of the seven are zero by construction."""
     airports = processed(spark, root, "airports")
     planes = processed(spark, root, "planes")
-    flights = processed(spark, root, "flights")
+    flights = processed_flights(spark, root)
     parts = [
         residual_counts(airports, {
             "airports_alt_negative": F.col("alt") < 0,
@@ -351,7 +351,7 @@ PROFILED_TABLES = ("airports", "planes", "flights", "invoice_lines", "communitie
 
 def column_profile_approx(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs and approximate distinct values of every column of the six raw tables."""
-    return column_profile(spark, {t: read_table(spark, root, t) for t in PROFILED_TABLES})
+    return column_profile({t: read_table(spark, root, t) for t in PROFILED_TABLES})
 
 
 # ---------------------------------------------------------------- whole report stage
@@ -364,7 +364,7 @@ def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> D
     (persisted, so every question reads the joined table instead of re-joining), answers each
     quality and business question into ``out/answers/NAME``, and returns (report, rows).
     """
-    out = out or output_path(spark, "aviation_report", root)
+    out = out or run_path(spark, "aviation_report")
     # The audited and processed stages do not depend on each other, nor do the two views:
     # each pair is written by two concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:

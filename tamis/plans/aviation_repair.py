@@ -140,7 +140,7 @@ def repair_planes(raw: DataFrame, as_of_year: int | None = None) -> DataFrame:
     return imputed.select(
         "tailnum", "year", "type", "manufacturer", "model", "engines", "seats",
         speed.alias("speed"), "engine",
-        (as_of - F.col("year")).cast("int").alias("age"),
+        (as_of.cast("bigint") - F.col("year")).try_cast("int").alias("age"),
     )
 
 

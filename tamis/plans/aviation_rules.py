@@ -24,7 +24,8 @@ def _c(name: str) -> Column:
 def _parsed(column: str, integer: bool) -> tuple[str, Column]:
     """Name and expression of a column's parsed value, computed once per row."""
     if integer:
-        return f"__int_{column}", integer_or_null(column)
+        # As double, so that an integer too long for 64 bits is out of range, not missing.
+        return f"__int_{column}", integer_or_null(column, "double")
     return f"__dec_{column}", decimal_or_null(column)
 
 
@@ -165,10 +166,10 @@ MINUTE_RANGE = (0, 59)
 AIR_TIME_RANGE = (20, 500)
 DISTANCE_RANGE = (50, 3000)
 # Clock text: unpadded hour 0..23, then two minute digits 00..59.
-CLOCK_PATTERN = r"^([0-9]|1[0-9]|2[0-3])[0-5][0-9]$"
-FLIGHT_TAIL_PATTERN = r"^N[0-9]{1,4}[A-Z]{1,2}$"
-FLIGHT_NUMBER_PATTERN = r"^[0-9]{4}$"
-AIRPORT_CODE_PATTERN = r"^[A-Za-z0-9_]{3}$"
+CLOCK_PATTERN = r"^([0-9]|1[0-9]|2[0-3])[0-5][0-9]\z"
+FLIGHT_TAIL_PATTERN = r"^N[0-9]{1,4}[A-Z]{1,2}\z"
+FLIGHT_NUMBER_PATTERN = r"^[0-9]{4}\z"
+AIRPORT_CODE_PATTERN = r"^[A-Za-z0-9_]{3}\z"
 # Plausible air time for a distance d lies strictly between 0.1*d + 10 and 0.1*d + 30.
 AIR_TIME_PER_MILE = 0.1
 AIR_TIME_SHORT = 10.0
@@ -220,7 +221,7 @@ def flight_route_rules() -> list[Rule]:
     return [
         Rule("qa_carrier", (
             (_c("carrier").isNull(), "M"),
-            (_c("carrier").rlike(r"^[0-9]*$"), "F"),
+            (_c("carrier").rlike(r"^[0-9]*\z"), "F"),
         )),
         Rule("qa_tailnum", (
             (is_na(t), "M"),

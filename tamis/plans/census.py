@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.operators.rank import asc, desc, sort_by
-from tamis.session import output_path
+from tamis.session import run_path
 from tamis.sources.sinks import write_parquet
 from tamis.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 def census_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean census rows, write them to ``out/census`` and return that table."""
-    out = out or output_path(spark, "census", root)
+    out = out or run_path(spark, "census")
     path = write_parquet(cleaned(spark, root), f"{out}/census")
     return spark.read.parquet(path)
 

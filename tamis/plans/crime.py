@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tamis.functions.parse import integer_or_null, trimmed_decimal_or_null
 from tamis.operators.rank import asc, desc, sort_by
 from tamis.operators.stats import correlation
-from tamis.session import output_path
+from tamis.session import run_path
 from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
@@ -42,15 +42,6 @@ def flag_all(df: DataFrame, prefix: str = "qa_") -> DataFrame:
     })
 
 
-def trim_all(df: DataFrame) -> DataFrame:
-    return df.select([F.trim(F.col(f"`{c}`")).alias(c) for c in df.columns])
-
-
-def nullify_unknown(df: DataFrame, token: str = "?") -> DataFrame:
-    """A cell equal to ``token`` becomes NULL, in every column."""
-    return df.select([F.nullif(F.col(f"`{c}`"), F.lit(token)).alias(c) for c in df.columns])
-
-
 def _clean_cell(c: str):
     if c in TEXT_COLUMNS:
         return F.col(f"`{c}`")
@@ -171,7 +162,7 @@ def crime_report(spark: SparkSession, root: str, out: str | None = None) -> Data
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
-    out = out or output_path(spark, "crime_report", root)
+    out = out or run_path(spark, "crime_report")
     path = write_parquet(cleaned(spark, root), f"{out}/cleaned")
     table = spark.read.parquet(path)
     answers = {name: rank_by_max(table, m) for name, m in RANKED_MEASURES.items()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.parse import comma_decimal, day_first_timestamp
 from tamis.operators.rank import asc, desc, sort_by, top_per_group, top_rows
-from tamis.session import output_path
+from tamis.session import run_path, stage
 from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the invoice lines, write them to ``out/invoice_lines`` and return that table."""
-    out = out or output_path(spark, "retail", root)
+    out = out or run_path(spark, "retail")
     path = write_parquet(cleaned(spark, root), f"{out}/invoice_lines")
     return spark.read.parquet(path)
 
@@ -140,6 +140,49 @@ def customer_lines(lines: DataFrame) -> DataFrame:
     return sort_by(counts, [desc("lines"), asc("CustomerID")])
 
 
+def country_revenue_by_month(lines: DataFrame) -> DataFrame:
+    """Revenue per country and month of the year; lines without a readable date form a group."""
+    return lines.groupBy("Country", _month().alias("month")).agg(
+        F.sum("TotalPrice").cast("decimal(38,4)").alias("revenue"))
+
+
+# Share of all baskets, in percent, that a pair of products must reach.
+PAIR_PERCENT = 1
+
+
+def bought_together(raw: DataFrame, percent: int = PAIR_PERCENT) -> DataFrame:
+    """Pairs of products that at least ``percent`` percent of all baskets hold, with their lift.
+
+    A basket is an invoice with its lines of positive quantity. A pair cannot be more frequent than
+    either product, so rare products are left out before products are paired; what is left of a
+    basket has at most as many products as are frequent overall.
+    """
+    items = stage(raw.where(F.col("Quantity") > 0).select("InvoiceNo", "StockCode").distinct(),
+                  "basket_items")
+    total = items.agg(F.count_distinct("InvoiceNo")).first()[0]
+    enough = 100 * F.col("baskets") >= percent * total
+    held = items.groupBy("StockCode").agg(F.count("*").alias("baskets")).where(enough)
+    held = stage(held, "frequent_products")
+    kept = items.join(held, "StockCode", "left_semi")
+    first = kept.select("InvoiceNo", F.col("StockCode").alias("code_a"))
+    second = kept.select("InvoiceNo", F.col("StockCode").alias("code_b"))
+    pairs = (first.join(second, "InvoiceNo").where(F.col("code_a") < F.col("code_b"))
+             .groupBy("code_a", "code_b").agg(F.count("*").alias("baskets")).where(enough))
+    in_a = held.select(F.col("StockCode").alias("code_a"), F.col("baskets").alias("a"))
+    in_b = held.select(F.col("StockCode").alias("code_b"), F.col("baskets").alias("b"))
+    lift = F.col("baskets") * float(total) / (F.col("a").cast("double") * F.col("b"))
+    return pairs.join(in_a, "code_a").join(in_b, "code_b").select(
+        "code_a", "code_b", "baskets", lift.alias("lift"))
+
+
+def unreadable(raw: DataFrame) -> DataFrame:
+    """Raw lines with ``bad_price`` and ``bad_date``: text is given but cleaning cannot read it."""
+    return raw.withColumns({
+        "bad_price": F.col("UnitPrice").isNotNull() & comma_decimal("UnitPrice", 18, 4).isNull(),
+        "bad_date": F.col("InvoiceDate").isNotNull() & day_first_timestamp("InvoiceDate").isNull(),
+    })
+
+
 QUESTIONS = {
     "rt_gift_total": gift_total,
     "rt_gift_by_month": gift_by_month,
@@ -179,12 +222,32 @@ rt_invoice_lines = _job(invoice_lines)
 rt_customer_lines = _job(customer_lines)
 
 
+rt_country_revenue_by_month = _job(country_revenue_by_month)
+
+
+def rt_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products often bought on the same invoice, for recommendations and bundles."""
+    return bought_together(read_table(spark, root, "invoice_lines"))
+
+
+def retail_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the raw lines into ``out/accepted`` and ``out/rejected``; return the rejected ones.
+
+    Rejected lines have a price or date that cleaning cannot read and would drop from revenue.
+    """
+    out = out or run_path(spark, "retail_quarantine")
+    lines = unreadable(read_table(spark, root, "invoice_lines"))
+    bad = F.col("bad_price") | F.col("bad_date")
+    write_parquet(lines.where(~bad).drop("bad_price", "bad_date"), f"{out}/accepted")
+    return spark.read.parquet(write_parquet(lines.where(bad), f"{out}/rejected"))
+
+
 def retail_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole retail job: clean once, persist, answer all thirteen questions.
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
-    out = out or output_path(spark, "retail_report", root)
+    out = out or run_path(spark, "retail_report")
     lines = retail_clean(spark, root, f"{out}/cleaned")
     answers = {name: question(lines) for name, question in QUESTIONS.items()}
     return write_answers(spark, answers, f"{out}/answers")

@@ -79,3 +79,14 @@ INVOICE_LINES_SQL = on_lines(
 CUSTOMER_LINES_SQL = on_lines(
     "SELECT CustomerID, count(UnitPrice) AS lines FROM lines WHERE CustomerID IS NOT NULL "
     "GROUP BY CustomerID ORDER BY lines DESC, CustomerID")
+COUNTRY_REVENUE_BY_MONTH_SQL = on_lines(
+    f"SELECT Country, {_MONTH} AS month, CAST(sum(TotalPrice) AS DECIMAL(38,4)) AS revenue "
+    f"FROM lines GROUP BY Country, {_MONTH}")
+BOUGHT_TOGETHER_SQL = (
+    "WITH items AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines WHERE Quantity > 0), "
+    "n AS (SELECT count(DISTINCT InvoiceNo) AS n FROM items), "
+    "held AS (SELECT StockCode, count(*) AS c FROM items GROUP BY StockCode) "
+    "SELECT code_a, code_b, baskets, baskets * n::DOUBLE / (a.c::DOUBLE * b.c) AS lift FROM "
+    "(SELECT x.StockCode AS code_a, y.StockCode AS code_b, count(*) AS baskets FROM items x "
+    "JOIN items y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode < y.StockCode GROUP BY 1, 2) p, n, "
+    "held a, held b WHERE a.StockCode = code_a AND b.StockCode = code_b AND 100 * baskets >= n")

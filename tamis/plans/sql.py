@@ -9,6 +9,7 @@ from __future__ import annotations
 from tamis.plans import aviation_sql as av
 from tamis.plans import census_sql as ce
 from tamis.plans import crime_sql as cr
+from tamis.plans import extracts_sql as ex
 from tamis.plans import retail_sql as rt
 
 
@@ -81,6 +82,10 @@ def oracle_queries() -> dict[str, str]:
         "rt_invoice_max_price": rt.INVOICE_MAX_PRICE_SQL,
         "rt_invoice_lines": rt.INVOICE_LINES_SQL,
         "rt_customer_lines": rt.CUSTOMER_LINES_SQL,
+        "rt_country_revenue_by_month": rt.COUNTRY_REVENUE_BY_MONTH_SQL,
+        "rt_bought_together": rt.BOUGHT_TOGETHER_SQL,
+        "extracts_dedup": ex.REPEATED_ROWS_SQL,
+        "flights_broken_keys": ex.BROKEN_KEYS_SQL,
         "cr_rank_police_budget": cr.RANK_POLICE_BUDGET_SQL,
         "cr_rank_violent_crime": cr.RANK_VIOLENT_CRIME_SQL,
         "cr_rank_population": cr.RANK_POPULATION_SQL,

@@ -13,17 +13,24 @@ re-runs only uncommitted batches, and readers of the table see committed files o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tamis.functions.rules import apply_rules
+from tamis.functions.rules import apply_rules, flag_columns
+from tamis.operators.flags import flag_histogram
 from tamis.plans.aviation_rules import flight_rules
 from tamis.session import output_path
 from tamis.sources.tables import FLIGHTS_SCHEMA, table_path
 
+# A file may be this much older than the newest one and still be read. Spark skips older files
+# without a word and by default draws that line at a week. The stream remembers every file name
+# it has seen in that time, so processed files should be moved to an archive now and then.
+KEEP_FILES_FOR = "36500d"
+
 
 def start_flight_audit(spark: SparkSession, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming audit from ``source`` into ``table``; returns the query handle."""
-    reader = spark.readStream.schema(FLIGHTS_SCHEMA)
+    reader = spark.readStream.schema(FLIGHTS_SCHEMA).option("maxFileAge", KEEP_FILES_FOR)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     audited = apply_rules(reader.parquet(source), flight_rules())
@@ -43,6 +50,29 @@ def audit_flight_stream(spark: SparkSession, source: str, table: str, checkpoint
     return spark.read.parquet(table)
 
 
+def count_flight_flags(spark: SparkSession, source: str, counts: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count every flag code over the files that have arrived, and return the stored counts.
+
+    The running counts are the query's state. Each batch stores all of them in a folder of its own
+    number, so a batch that is repeated after a stop replaces its own counts and adds nothing.
+    """
+    reader = spark.readStream.schema(FLIGHTS_SCHEMA).option("maxFileAge", KEEP_FILES_FOR)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rules = flight_rules()
+    histogram = flag_histogram(apply_rules(reader.parquet(source), rules), flag_columns(rules))
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch={number}")
+
+    query = (histogram.writeStream.outputMode("complete").foreachBatch(store)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    stored = spark.read.parquet(counts)
+    return stored.where(F.col("batch") == stored.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def exact_glob(path: str) -> str:
     """The same path as a one-alternative glob (``dir/{name}``).
 
@@ -59,3 +89,11 @@ def flights_audit_stream(spark: SparkSession, root: str, out: str | None = None)
     out = out or output_path(spark, "flights_stream", root)
     return audit_flight_stream(spark, exact_glob(table_path(root, "flights")), f"{out}/table",
                                f"{out}/checkpoint")
+
+
+def flights_audit_histogram_stream(spark: SparkSession, root: str, out: str | None = None,
+                                   ) -> DataFrame:
+    """Running counts of every flight flag code, to monitor extracts as they arrive."""
+    out = out or output_path(spark, "flights_flag_counts", root)
+    return count_flight_flags(spark, exact_glob(table_path(root, "flights")), f"{out}/counts",
+                              f"{out}/checkpoint")

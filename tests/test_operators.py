@@ -15,7 +15,7 @@ from tamis.operators.flags import (
 )
 from tamis.operators.joins import Role, attach_group_statistic, star_join
 from tamis.operators.rank import asc, desc, top_per_group, top_rows
-from tamis.operators.stats import EXACT_BELOW, column_profile, correlation
+from tamis.operators.stats import column_profile, correlation
 from tamis.sources.sinks import roundtrip
 
 
@@ -119,14 +119,14 @@ def test_profile_exact_for_few_values(spark):
                                    for i in range(3000)], "a int, b string, c string")
     many = spark.range(20000).select(F.col("id").cast("string").alias("u"))
     out = {(r["table_name"], r["column_name"]): r for r in
-           column_profile(spark, {"small": small, "many": many}).collect()}
+           column_profile({"small": small, "many": many}).collect()}
     assert out[("small", "a")]["distinct_approx"] == 7
     assert out[("small", "b")]["distinct_approx"] == 50
     assert out[("small", "c")]["distinct_approx"] == 1
     assert out[("small", "c")]["nulls"] == 2000
     assert out[("small", "a")]["rows"] == 3000
     estimate = out[("many", "u")]["distinct_approx"]
-    assert 20000 > EXACT_BELOW and abs(estimate - 20000) / 20000 < 0.05
+    assert abs(estimate - 20000) / 20000 < 0.05
 
 
 def test_roundtrip_reports_same(spark, scratch):

@@ -3,7 +3,10 @@ product, and group statistics are aggregated before they are joined."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tamis.jobs import JOBS
+from tamis.sources.tables import FLIGHT_COLUMNS
 from tests.conftest import scale_dir
 
 
@@ -19,7 +22,8 @@ def test_no_python_or_cartesian_in_any_query(spark):
     root = scale_dir("sf0.001")
     skip = {"aviation_audit", "aviation_transform", "stage_tables_roundtrip", "aviation_report",
             "retail_report", "crime_report", "flights_audit_stream", "retail_clean",
-            "census_clean", "column_profile_approx", "ce_income_classifier"}
+            "census_clean", "retail_quarantine", "extracts_dedup", "flights_audit_histogram_stream",
+            "column_profile_approx", "ce_income_classifier"}
     for name, job in JOBS.items():
         if name in skip:
             continue
@@ -45,22 +49,20 @@ def test_filter_pushed_to_scan(spark):
     assert "PushedFilters: [IsNotNull(StockCode), StringStartsWith(StockCode,gift_0001)]" in plan
 
 
-def test_route_statistic_is_aggregated_before_join(spark):
-    df = JOBS["flights_enrich"](spark, scale_dir("sf0.001"))
-    plan = _optimized(df)
-    join_at = plan.find("Join LeftOuter")
-    assert join_at >= 0 and "Aggregate [origin" in plan[join_at:]
-
-
-def test_checked_route_broadcast_matches_lazy_path(spark, scratch):
+def test_stored_route_statistic_spares_flights_a_shuffle(spark):
     from tamis.plans import aviation
     from tamis.sources.sinks import same_rows
     from tests.conftest import odd_dir
 
     root = odd_dir() or scale_dir("sf0.001")
-    checked = aviation.processed_flights_checked(spark, root, scratch)
-    lazy = aviation.processed(spark, root, "flights")
-    assert same_rows(checked, lazy).collect()[0]["same"] is True
-    plan = _plan(checked)
+    stored = aviation.flights_enrich(spark, root)
+    assert same_rows(stored, aviation.processed(spark, root, "flights")).collect()[0]["same"] is True
+    plan = _plan(stored)
     assert "BroadcastHashJoin [origin" in plan
     assert "hashpartitioning(origin" not in plan
+
+
+def test_many_files_are_read_without_an_exchange(spark, scratch):
+    rows = spark.range(30).select(*[F.lit("1").alias(c) for c in FLIGHT_COLUMNS])
+    rows.repartition(3).write.parquet(f"{scratch}/flights.parquet")
+    assert "Exchange" not in _plan(JOBS["flights_audit_times"](spark, scratch))

@@ -234,3 +234,13 @@ def test_communities_audit_keeps_rows(spark, scratch):
     assert [r["qa_population"] for r in out] == ["M", "MN", None]
     assert [r["population"] for r in out] == [" ? ", None, "0.2"]
     assert len(out[0]) == 4
+
+
+def test_extreme_cells_do_not_stop_a_job(spark):
+    from tamis.plans.aviation_repair import process_flights, repair_planes
+    from tests.test_rules import GOOD_FLIGHT, flights, planes
+
+    far = dict(GOOD_FLIGHT, air_time="2147483647", arr_time="NA")
+    assert process_flights(flights(spark, [far, GOOD_FLIGHT])).count() == 2
+    ages = repair_planes(planes(spark, [{"year": "-2147483648"}, {"year": "2000"}]), 2024)
+    assert sorted(r.age for r in ages.collect() if r.age is not None) == [24]

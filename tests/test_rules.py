@@ -174,3 +174,21 @@ def test_audit_keeps_rows_and_columns(spark):
     assert len(rules.flags_of("flights")) == 11
     assert len(rules.flags_of("planes")) == 9
     assert len(rules.flags_of("airports")) == 7
+
+
+def test_a_final_line_break_is_no_part_of_a_clean_value(spark):
+    columns = {"air_time": "qa_air_time", "distance": "qa_distance", "flight": "qa_flight",
+               "origin": "qa_origin_dest", "dep_time": "qa_dep_arr", "tailnum": "qa_tailnum",
+               "year": "qa_year_month_day", "hour": "qa_hour_minute",
+               "dep_delay": "qa_dep_arr_delay"}
+    for column, flag in columns.items():
+        broken = dict(GOOD_FLIGHT, **{column: GOOD_FLIGHT[column] + "\n"})
+        clean, flagged = flag_of(flights(spark, [GOOD_FLIGHT, broken]), rules.flight_rules(), flag)
+        assert clean is None and flagged is not None, column
+
+
+def test_integers_too_long_for_64_bits_are_out_of_range(spark):
+    long = "9" * 25
+    df = flights(spark, [dict(GOOD_FLIGHT, air_time=long, distance="99999999999")])
+    assert flag_of(df, rules.flight_rules(), "qa_air_time") == ["I"]
+    assert flag_of(df, rules.flight_rules(), "qa_distance") == ["I"]

@@ -9,7 +9,7 @@ import os
 
 from tamis.functions.rules import apply_rules
 from tamis.plans.aviation_rules import flight_rules
-from tamis.streaming.flight_audit import audit_flight_stream, exact_glob
+from tamis.streaming.flight_audit import audit_flight_stream, count_flight_flags, exact_glob
 from tamis.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from tests.test_rules import GOOD_FLIGHT
 
@@ -64,3 +64,36 @@ def test_single_file_source(spark, scratch):
     out = audit_flight_stream(spark, exact_glob(f"{scratch}/flights.parquet"),
                               f"{scratch}/table", f"{scratch}/cp")
     assert out.count() == 1
+
+
+def test_a_file_dated_long_before_the_newest_is_read(spark, scratch):
+    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp"
+    _batch(spark, landing, [GOOD_FLIGHT])
+    audit_flight_stream(spark, landing, table, checkpoint)
+    before = set(os.listdir(landing))
+    _batch(spark, landing, [dict(GOOD_FLIGHT, year="2020")])
+    for name in set(os.listdir(landing)) - before:
+        os.utime(f"{landing}/{name}", (1_000_000_000, 1_000_000_000))
+    assert audit_flight_stream(spark, landing, table, checkpoint).count() == 2
+
+
+def test_running_counts_cover_all_batches_and_restarts(spark, scratch):
+    from tamis.functions.rules import flag_columns
+    from tamis.operators.flags import flag_histogram
+
+    landing, counts, checkpoint = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/cp"
+    for rows in ([GOOD_FLIGHT] * 2, [dict(GOOD_FLIGHT, month="13")], [GOOD_FLIGHT]):
+        _batch(spark, landing, rows)
+        found = count_flight_flags(spark, landing, counts, checkpoint, max_files_per_trigger=1)
+    found = count_flight_flags(spark, landing, counts, checkpoint)
+    audited = apply_rules(spark.read.schema(FLIGHTS_SCHEMA).parquet(landing), flight_rules())
+    assert _multiset(found) == _multiset(flag_histogram(audited, flag_columns(flight_rules())))
+
+
+def test_default_output_folder_outlives_a_session(spark):
+    from tamis.session import output_path, run_path
+
+    path = output_path(spark, "job", "/data/in")
+    of_this_session = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[1]
+    assert "/tamis/job/in-" in path and of_this_session not in path
+    assert run_path(spark, "job") != run_path(spark, "job")
