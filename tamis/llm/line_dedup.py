@@ -111,7 +111,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
         runs.add(lines.where(F.col("batch") == batch))
     dropped = stage(runs.repeated(lines, min_docs).groupBy("doc").agg(
         F.array_sort(F.collect_list("position")).alias("_tamis_dropped")), "repeated_lines")
-    dropped = dropped.withColumnRenamed("doc", "_tamis_doc")
+    # One plan at every size: the documents meet their dropped lines in a merge join.
+    dropped = dropped.withColumnRenamed("doc", "_tamis_doc").hint("merge")
     rest = documents.drop("n_lines", "n_dropped")
     joined = rest.join(dropped, F.col(key) == F.col("_tamis_doc"), "left").drop("_tamis_doc")
     whole = split_lines(F.col(text))
