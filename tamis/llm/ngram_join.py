@@ -202,7 +202,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     classes = stage(classes.select("digest", "id", "first.*"), "shingle_classes")
     postings = shared_postings(classes)
     wanted = postings.select("id").distinct()
-    texts = stage(rows.join(wanted, "id", "left_semi"), "compared_texts")
+    texts = stage(rows.join(wanted.hint("merge"), "id", "left_semi"), "compared_texts")
     prefixes = stage(classes.select("id", "n", "prefix").join(wanted, "id", "left_semi"), "prefixes")
 
     alone = postings.withColumn("group", F.col("id"))
