@@ -189,4 +189,6 @@ def read_archives(files: DataFrame, out: str) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
-    return files.repartition("path").mapInPandas(read, RECORD)
+    # A stated number of partitions, as Spark would merge these few small rows into one task.
+    tasks = min(files.count(), 8 * files.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(max(1, tasks), "path").mapInPandas(read, RECORD)
