@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
     """Keep the first document of each group of near duplicates."""
     groups = ngram_join.join_similar(documents)
     repeated = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
-    return documents.join(repeated, "doc_id", "left_anti")
+    return documents.join(repeated.hint("merge"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
