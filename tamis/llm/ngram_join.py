@@ -25,6 +25,7 @@ FREQUENT = 1 << 21
 CHUNK = 1 << 22  # shingles counted at a time
 LONGEST = 8  # matches that the longest prefixes ask for
 COMPARING = 50.0  # cost of comparing two documents, in shingles looked up
+BUCKETS = 1 << 20
 HUBS = 4  # documents of a group with a common shingle that all others are compared with first
 
 RECORDS = "id bigint, n bigint, digest binary, matches int, prefix array<bigint>"
@@ -117,18 +118,34 @@ def prefix_records(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return documents.select("id", "text").mapInArrow(records, RECORDS)
 
 
-def shared_postings(classes: DataFrame) -> DataFrame:
-    """One row per document and prefix shingle that another document's prefix holds too.
+def shared_postings(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prefix shingles that several documents hold, and the documents that may be similar to any.
 
-    ``place`` is the shingle's position in the prefix and ``met`` the number of such shingles.
-    Documents with fewer of them than the matches they ask for are similar to no other.
+    The first table has a row per document and such shingle, ``place`` being its position in the
+    prefix. Documents with fewer of them (``met``) than the matches they ask for are left out of
+    both. Only shingle and key are shuffled for all documents.
     """
-    postings = classes.select("id", "n", F.size("prefix").alias("length"), "matches",
-                              F.posexplode("prefix").alias("place", "shingle"))
+    postings = classes.select("id", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    found = stage(postings.join(shared, "shingle").drop("held"), "shared_shingles")
-    enough = found.groupBy("id", "matches").agg(F.count("*").alias("met")).where("met >= matches")
-    return stage(found.drop("matches").join(enough.select("id", "met"), "id"), "shared_shingles")
+    found = stage(postings.join(shared, "shingle").select("shingle", "id"), "shared_shingles")
+    met = found.groupBy("id").agg(F.count("*").alias("met"))
+    prefixes = stage(classes.join(met, "id").where("met >= matches")
+                     .select("id", "n", "prefix", "met"), "prefixes")
+    place = F.array_position("prefix", F.col("shingle")) - 1
+    postings = found.join(prefixes, "id").select("shingle", "id", "n", "met", place.alias("place"))
+    return stage(postings, "shared_shingles"), prefixes.drop("met")
+
+
+def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` is among ``wanted``.
+
+    Rows are first held against the hash buckets of the wanted keys, at most ``BUCKETS`` numbers
+    that every task can hold, so that few texts are shuffled where few are wanted.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket")
+    buckets = F.broadcast(wanted.select(bucket).distinct())
+    near = rows.withColumn("bucket", bucket).join(buckets, "bucket", "left_semi").drop("bucket")
+    return near.join(wanted.hint("merge"), "id", "left_semi")
 
 
 def _overlap(percent: int) -> Column:
@@ -200,10 +217,8 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     classes = records.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.min_by(F.struct("n", "matches", "prefix"), "id").alias("first"))
     classes = stage(classes.select("digest", "id", "first.*"), "shingle_classes")
-    postings = shared_postings(classes)
-    wanted = postings.select("id").distinct()
-    texts = stage(rows.join(wanted.hint("merge"), "id", "left_semi"), "compared_texts")
-    prefixes = stage(classes.select("id", "n", "prefix").join(wanted, "id", "left_semi"), "prefixes")
+    postings, prefixes = shared_postings(classes)
+    texts = stage(texts_of(rows, prefixes.select("id")), "compared_texts")
 
     alone = postings.withColumn("group", F.col("id"))
     columns = F.struct(*alone.columns)
