@@ -181,8 +181,12 @@ def candidate_pairs(postings: DataFrame, others: DataFrame, prefixes: DataFrame,
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose whole texts are similar."""
+def similar_pairs(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose whole texts in ``rows`` are similar."""
+    pairs = stage(pairs, "candidate_pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stage(texts_of(rows, wanted), "compared_texts")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, left in shingle_sets(iter([batch]), size):
@@ -218,17 +222,14 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
         F.min("id").alias("id"), F.min_by(F.struct("n", "matches", "prefix"), "id").alias("first"))
     classes = stage(classes.select("digest", "id", "first.*"), "shingle_classes")
     postings, prefixes = shared_postings(classes)
-    texts = stage(texts_of(rows, prefixes.select("id")), "compared_texts")
-
     alone = postings.withColumn("group", F.col("id"))
     columns = F.struct(*alone.columns)
-    hubs = None
-    for turn in range(HUBS):  # documents with little of their own come first
-        order = F.struct(-F.col("met"), F.xxhash64("id", F.lit(turn)))
-        hub = alone.groupBy("shingle").agg(F.min_by(columns, order).alias("hub")).select("hub.*")
-        hubs = hub if hubs is None else hubs.unionByName(hub)
-    near_hubs = candidate_pairs(alone, hubs.distinct(), prefixes, percent)
-    links = stage(similar_pairs(near_hubs, texts, size, percent), "links")
+    # Documents with little of their own come first.
+    central = [F.struct(-F.col("met"), F.xxhash64("id", F.lit(turn))) for turn in range(HUBS)]
+    hubs = alone.groupBy("shingle").agg(
+        F.array_distinct(F.array(*[F.min_by(columns, order) for order in central])).alias("hubs"))
+    near_hubs = candidate_pairs(alone, hubs.select(F.inline("hubs")), prefixes, percent)
+    links = stage(similar_pairs(near_hubs, rows, size, percent), "links")
 
     known = connected_components(links)
     grouped = postings.join(known, "id", "left").withColumn(
@@ -237,7 +238,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     open_shingles = mixed.where("low < high").select("shingle")
     rest = stage(grouped.join(open_shingles, "shingle", "left_semi"), "open_shingles")
     others = candidate_pairs(rest, rest, prefixes, percent)
-    more = stage(similar_pairs(others, texts, size, percent), "links")
+    more = stage(similar_pairs(others, rows, size, percent), "links")
 
     parts = stage(connected_components(links.unionByName(more)), "components")
     named = classes.select("digest", F.col("id").alias("first")).join(
