@@ -40,11 +40,12 @@ def clock_text(hour: Column, minute: Column) -> Column:
 
 
 def clock_minutes(c: str | Column) -> Column:
-    """Minutes after midnight of ``HMM``/``HHMM`` digit text; NULL when not digits."""
+    """Minutes after midnight of ``HMM``/``HHMM`` digit text; NULL for other text or minutes over 59."""
     c = col(c)
     value = F.when(c.rlike(INTEGER_TEXT) & ~c.startswith("-") & ~c.startswith("+"),
                    c.try_cast("int"))
-    return F.floor(value / 100).cast("int") * 60 + F.pmod(value, F.lit(100))
+    minute = F.pmod(value, F.lit(100))
+    return F.when(minute < 60, F.floor(value / 100).cast("int") * 60 + minute)
 
 
 def add_minutes_to_clock(clock: str | Column, minutes: Column) -> Column:

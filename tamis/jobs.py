@@ -50,8 +50,10 @@ JOBS: dict[str, Job] = {
     "retail_report": retail.retail_report,
     **{name: getattr(retail, name) for name in retail.QUESTIONS},
     "rt_country_revenue_by_month": retail.rt_country_revenue_by_month,
+    "rt_customer_rfm": retail.rt_customer_rfm,
     "rt_bought_together": retail.rt_bought_together,
     "retail_quarantine": retail.retail_quarantine,
+    "extracts_csv_load": extracts.load_csv_extracts,
     "extracts_dedup": extracts.extracts_dedup,
     "flights_broken_keys": extracts.flights_broken_keys,
     "flights_audit_histogram_stream": flights_audit_histogram_stream,
@@ -59,6 +61,7 @@ JOBS: dict[str, Job] = {
     **{name: getattr(crime, name) for name in crime.RANKED_MEASURES},
     **{name: getattr(crime, name) for name in crime.CORRELATED_PAIRS},
     "cr_largest_share_column": crime.cr_largest_share_column,
+    "cr_crime_rate_model": crime.cr_crime_rate_model,
     "communities_flag_counts": crime.communities_flag_counts,
     "communities_audit": crime.communities_audit,
     "census_clean": census.census_clean,

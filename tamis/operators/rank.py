@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tamis.session import stage
+
 
 @dataclass(frozen=True)
 class Order:
@@ -49,6 +51,22 @@ def top_rows(df: DataFrame, order: Sequence[Order], k: int) -> DataFrame:
     return sort_by(df, order).limit(k)
 
 
+def count_below(df: DataFrame, column: str) -> DataFrame:
+    """``column`` and ``below``: for each distinct value, how many rows of ``df`` hold a smaller one.
+
+    NULL is the smallest value. Equal values are counted first and the distinct ones dealt out in
+    ranges, so that each task adds up its own range and only one total per range is gathered.
+    """
+    order = F.col(column).asc_nulls_first()
+    held = df.groupBy(column).agg(F.count("*").alias("n")).repartitionByRange(order)
+    held = stage(held.withColumn("range", F.spark_partition_id()), "value_ranges")
+    totals = held.groupBy("range").agg(F.sum("n").alias("total"))
+    before = F.sum("total").over(Window.orderBy("range")) - F.col("total")
+    inside = F.sum("n").over(Window.partitionBy("range").orderBy(order)) - F.col("n")
+    return (held.withColumn("inside", inside).join(totals.withColumn("before", before), "range")
+            .select(column, (F.col("before") + F.col("inside")).alias("below")))
+
+
 def _ascending_keys(df: DataFrame, order: Sequence[Order]) -> list[Column]:
     """Non-NULL struct fields whose ascending order is ``order``.
 

@@ -256,7 +256,7 @@ REPAIRED_FLIGHTS_CTE = (
     f"distance, {_TS} AS dep_datetime FROM h_flights)"
 )
 
-_DEP_MIN = ("(CASE WHEN regexp_full_match(dep_time, '[0-9]+') THEN "
+_DEP_MIN = ("(CASE WHEN regexp_full_match(dep_time, '[0-9]+') AND TRY_CAST(dep_time AS INTEGER) % 100 < 60 THEN "
             "(TRY_CAST(dep_time AS INTEGER) // 100) * 60 + TRY_CAST(dep_time AS INTEGER) % 100 END)")
 _ARR_TOT = f"((({_DEP_MIN} + air_time) % 1440 + 1440) % 1440)"
 _SEASON_KEY = ("(month(dep_datetime) * 1000000 + day(dep_datetime) * 10000 "

@@ -9,13 +9,15 @@ and, for comparison, with missing values counted as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.parse import integer_or_null, trimmed_decimal_or_null
 from tamis.operators.rank import asc, desc, sort_by
 from tamis.operators.stats import correlation
-from tamis.session import run_path
+from tamis.session import run_path, stage
 from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
 
@@ -132,6 +134,56 @@ def cr_largest_share_column(spark: SparkSession, root: str) -> DataFrame:
     return largest_share_column(cleaned(spark, root))
 
 
+TARGET = "ViolentCrimesPerPop"
+# Strength of the ridge penalty on standardised measures; most measures overlap with others.
+PENALTY = 0.1
+
+
+def crime_rate_errors(raw: DataFrame) -> DataFrame:
+    """Error of a linear model of the violent crime rate on each fold, learned from the others.
+
+    The model reads all other measures; an unknown one counts as its mean over the rows learned
+    from. ``baseline_rmse`` is the error of always answering the mean rate. Rows without a rate are
+    left out. There is one fit per fold, so folds should be few.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    measures = [c for c in raw.columns if c not in (*TEXT_COLUMNS, *CODE_COLUMNS, TARGET)]
+    rows = stage(raw.select(F.trim("fold").alias("fold"), *map(_clean_cell, [*measures, TARGET]))
+                 .where(F.col(TARGET).isNotNull()), "crime_rates")
+    assembler = VectorAssembler(inputCols=measures, outputCol="features")
+    fit = LinearRegression(labelCol=TARGET, regParam=PENALTY, solver="normal")
+    none = F.lit(None).cast("double")
+    parts = []
+    for fold, in rows.select("fold").distinct().collect():
+        inside = F.col("fold").eqNullSafe(F.lit(fold))
+        train, test = rows.where(~inside), rows.where(inside)
+        n_train, mean, *means = train.agg(
+            F.count("*"), F.avg(TARGET), *[F.avg(f"`{c}`") for c in measures]).first()
+        guess = none
+        if n_train:
+            known = {c: m or 0.0 for c, m in zip(measures, means)}
+            model = fit.fit(assembler.transform(train.fillna(known)))
+            test = model.transform(assembler.transform(test.fillna(known)))
+            guess = F.col("prediction")
+
+        def error(answer: Column) -> Column:
+            return F.sqrt(F.avg((F.col(TARGET) - answer) ** 2))
+        parts.append(test.agg(
+            F.lit(fold).cast("string").alias("fold"), F.lit(n_train).cast("bigint").alias("n_train"),
+            F.count("*").alias("n_test"), error(guess).alias("rmse"),
+            error(F.lit(mean).cast("double")).alias("baseline_rmse")))
+    empty = rows.sparkSession.createDataFrame(
+        [], "fold string, n_train bigint, n_test bigint, rmse double, baseline_rmse double")
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
+def cr_crime_rate_model(spark: SparkSession, root: str) -> DataFrame:
+    """How well a community's violent crime rate follows from its other measures."""
+    return crime_rate_errors(read_table(spark, root, "communities"))
+
+
 def communities_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every communities row, unchanged, with ``qa_<column>`` for each of its columns.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.parse import comma_decimal, day_first_timestamp
-from tamis.operators.rank import asc, desc, sort_by, top_per_group, top_rows
+from tamis.operators.rank import asc, count_below, desc, sort_by, top_per_group, top_rows
 from tamis.session import run_path, stage
 from tamis.sources.sinks import write_answers, write_parquet
 from tamis.sources.tables import read_table
@@ -175,6 +175,35 @@ def bought_together(raw: DataFrame, percent: int = PAIR_PERCENT) -> DataFrame:
         "code_a", "code_b", "baskets", lift.alias("lift"))
 
 
+CANCELLED = "C"  # first letter of the numbers of cancelled invoices, in either case
+SCORES = 5
+
+
+def customer_scores(lines: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each known customer bought, scored from 1 to 5.
+
+    A score tells which fifth of all customers does worse on that measure, so equal values get
+    equal scores. Customers without a readable date are the least recent.
+    """
+    number = F.col("InvoiceNo")
+    cancelled = number.startswith(CANCELLED) | number.startswith(CANCELLED.lower())
+    sold = lines.where(F.col("CustomerID").isNotNull() & ~F.coalesce(cancelled, F.lit(False)))
+    customers = stage(sold.groupBy("CustomerID").agg(
+        F.max("InvoiceDate").cast("date").alias("latest"),
+        F.count_distinct("InvoiceNo").alias("frequency"),
+        F.coalesce(F.sum("TotalPrice"), F.lit(0)).cast("decimal(38,4)").alias("monetary")), "customers")
+    total, today = customers.agg(F.count("*"), F.max("latest")).first()
+    scored = customers
+    for value, score in (("latest", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        below = count_below(customers, value).withColumnRenamed(value, "value")
+        points = 1 + F.floor(SCORES * F.col("below") / F.lit(total))
+        scored = (scored.join(below, F.col(value).eqNullSafe(F.col("value")))
+                  .withColumn(score, points.cast("int")).drop("value", "below"))
+    recency = F.date_diff(F.lit(today).cast("date"), "latest")
+    return scored.select("CustomerID", recency.alias("recency_days"), "frequency", "monetary",
+                         "r_score", "f_score", "m_score")
+
+
 def unreadable(raw: DataFrame) -> DataFrame:
     """Raw lines with ``bad_price`` and ``bad_date``: text is given but cleaning cannot read it."""
     return raw.withColumns({
@@ -223,6 +252,7 @@ rt_customer_lines = _job(customer_lines)
 
 
 rt_country_revenue_by_month = _job(country_revenue_by_month)
+rt_customer_rfm = _job(customer_scores)
 
 
 def rt_bought_together(spark: SparkSession, root: str) -> DataFrame:

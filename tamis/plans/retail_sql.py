@@ -90,3 +90,18 @@ BOUGHT_TOGETHER_SQL = (
     "(SELECT x.StockCode AS code_a, y.StockCode AS code_b, count(*) AS baskets FROM items x "
     "JOIN items y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode < y.StockCode GROUP BY 1, 2) p, n, "
     "held a, held b WHERE a.StockCode = code_a AND b.StockCode = code_b AND 100 * baskets >= n")
+
+
+def _score(order: str) -> str:
+    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {order}) - 1) // count(*) OVER () AS INTEGER)"
+
+
+CUSTOMER_SCORES_SQL = (
+    f"WITH {CLEANED_LINES_CTE}, sold AS (SELECT * FROM lines WHERE CustomerID IS NOT NULL "
+    "AND coalesce(upper(InvoiceNo[1]) <> 'C', true)), "
+    "customers AS (SELECT CustomerID, CAST(date_diff('day', CAST(max(InvoiceDate) AS DATE), "
+    "(SELECT CAST(max(InvoiceDate) AS DATE) FROM sold)) AS INTEGER) AS recency_days, "
+    "count(DISTINCT InvoiceNo) AS frequency, "
+    "CAST(coalesce(sum(TotalPrice), 0) AS DECIMAL(38,4)) AS monetary FROM sold GROUP BY CustomerID) "
+    f"SELECT *, {_score('recency_days DESC NULLS FIRST')} AS r_score, "
+    f"{_score('frequency')} AS f_score, {_score('monetary')} AS m_score FROM customers")

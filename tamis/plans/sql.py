@@ -83,6 +83,7 @@ def oracle_queries() -> dict[str, str]:
         "rt_invoice_lines": rt.INVOICE_LINES_SQL,
         "rt_customer_lines": rt.CUSTOMER_LINES_SQL,
         "rt_country_revenue_by_month": rt.COUNTRY_REVENUE_BY_MONTH_SQL,
+        "rt_customer_rfm": rt.CUSTOMER_SCORES_SQL,
         "rt_bought_together": rt.BOUGHT_TOGETHER_SQL,
         "extracts_dedup": ex.REPEATED_ROWS_SQL,
         "flights_broken_keys": ex.BROKEN_KEYS_SQL,

@@ -9,6 +9,8 @@ extracts that arrive with a header row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -103,5 +105,27 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+# Comma-separated text that keeps every value: quotes are doubled, outer spaces stay, and quoted
+# cells may hold line breaks.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read extracts in ``CSV_FORMAT`` without changing a value.
+
+    An empty cell is NULL and a quoted empty cell is empty text. The header of every file must
+    name the columns of ``schema`` in order, and a cell that does not fit its type is an error.
+    Without a schema all columns are text, named by the header. A file is read by one task, so
+    large extracts should come in several files.
+    """
+    schema = schema or text_schema(spark.read.options(**CSV_FORMAT).csv(path).columns)
+    # The parser marks empty cells with this text, which must not occur in any real cell.
+    empty_cell = uuid.uuid4().hex
+    return (spark.read.schema(schema).options(**CSV_FORMAT)
+            .options(multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=empty_cell)
+            .csv(path))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

@@ -1,9 +1,16 @@
-"""Quarantined invoice lines and jobs called twice, on made-up invoice lines."""
+"""CSV extracts, quarantined invoice lines and jobs called twice, on made-up rows."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from tamis.plans.crime import crime_rate_errors
+from tamis.plans.extracts import cell_counts
 from tamis.plans.retail import retail_clean, retail_quarantine
-from tamis.sources.tables import INVOICE_LINES_SCHEMA
+from tamis.sources.tables import (
+    CSV_FORMAT, INVOICE_LINES_SCHEMA, PLANES_SCHEMA, read_csv_exact, text_schema,
+)
 
 
 def _lines(spark, root):
@@ -31,3 +38,47 @@ def test_a_second_call_leaves_the_first_result_readable(spark, scratch):
     first = retail_clean(spark, scratch)
     retail_clean(spark, scratch)
     assert first.count() == 6
+
+
+# Made-up cells that careless readers and writers change.
+AWKWARD = [None, "", " ", " a ", "\ta\t", "a,b", '"', 'a "b" c', '""', "\\", "a\\", '\\"', "a\nb", "a\r\nb",
+           "a\rb", "\n", "#a", "NULL", "null", "\u00e9\U0001f600", "-5", "'", ",", "\\N"]
+
+
+def test_csv_extracts_keep_every_value(spark, scratch):
+    n = len(AWKWARD)
+    rows = [tuple(AWKWARD[(i + j) % n] for j in range(9)) for i in range(n)] + [(None,) * 9] * 2
+    spark.createDataFrame(rows, PLANES_SCHEMA).write.options(**CSV_FORMAT).csv(f"{scratch}/planes")
+    for schema in (PLANES_SCHEMA, None):
+        read = read_csv_exact(spark, f"{scratch}/planes", schema)
+        assert read.schema == PLANES_SCHEMA
+        assert sorted(map(repr, map(tuple, read.collect()))) == sorted(map(repr, rows))
+
+
+def test_csv_extracts_with_other_headers_fail(spark, scratch):
+    spark.createDataFrame([("a", "b")], "y string, x string").write.options(**CSV_FORMAT).csv(
+        f"{scratch}/t")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_exact(spark, f"{scratch}/t", text_schema(["x", "y"])).collect()
+
+
+def test_cell_counts(spark):
+    table = spark.createDataFrame([("", -5), ("\u00e9b", None), (None, 10)], "a string, n int")
+    assert sorted(map(tuple, cell_counts(table, "t").collect())) == [
+        ("t", "a", 3, 1, 1, 2), ("t", "n", 3, 1, 0, 4)]
+    assert sorted(map(tuple, cell_counts(table.limit(0), "t").collect())) == [
+        ("t", "a", 0, 0, 0, 0), ("t", "n", 0, 0, 0, 0)]
+
+
+def test_crime_model_learns_a_linear_rate(spark):
+    rows = spark.range(400).select(
+        F.lit("Elm").alias("communityname"), F.lit("1").alias("state"), F.lit("?").alias("county"),
+        F.lit("?").alias("community"), F.concat(F.lit(" "), F.col("id") % 4).alias("fold"),
+        F.when(F.col("id") % 9 > 0, F.col("id") * 37 % 101 / 100).cast("string").alias("x"), F.lit("?").alias("unknown"))
+    rows = rows.withColumn("ViolentCrimesPerPop", F.coalesce("x", F.lit("?")))
+    found = crime_rate_errors(rows).orderBy("fold").collect()
+    assert [r.fold for r in found] == ["0", "1", "2", "3"]
+    assert all(r.rmse < r.baseline_rmse / 2 and r.n_train + r.n_test == 355 for r in found)
+    alone = crime_rate_errors(rows.where(F.col("fold") == " 0")).collect()
+    assert [(r.n_train, r.rmse, r.baseline_rmse) for r in alone] == [(0, None, None)]
+    assert crime_rate_errors(rows.limit(0)).collect() == []
