@@ -184,7 +184,7 @@ def candidate_pairs(postings: DataFrame, others: DataFrame, prefixes: DataFrame,
 def similar_pairs(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose whole texts in ``rows`` are similar."""
     pairs = stage(pairs, "candidate_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared_keys")
     texts = stage(texts_of(rows, wanted), "compared_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
