@@ -122,14 +122,17 @@ def shared_postings(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prefix shingles that several documents hold, and the documents that may be similar to any.
 
     The first table has a row per document and such shingle, ``place`` being its position in the
-    prefix. Documents with fewer of them (``met``) than the matches they ask for are left out of
-    both. Only shingle and key are shuffled for all documents.
+    prefix. A pair must share at least the smaller number of matches that its two documents ask
+    for, so documents with fewer such shingles (``met``) than any holder of one asks for (``least``)
+    are left out of both. Only shingle, key and matches are shuffled for all documents.
     """
-    postings = classes.select("id", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    found = stage(postings.join(shared, "shingle").select("shingle", "id"), "shared_shingles")
-    met = found.groupBy("id").agg(F.count("*").alias("met"))
-    prefixes = stage(classes.join(met, "id").where("met >= matches")
+    postings = classes.select("id", "matches", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(
+        F.count("*").alias("held"), F.min("matches").alias("least")).where("held > 1")
+    found = stage(postings.join(shared, "shingle").select("shingle", "id", "least"),
+                  "shared_shingles")
+    met = found.groupBy("id").agg(F.count("*").alias("met"), F.min("least").alias("least"))
+    prefixes = stage(classes.join(met.where("met >= least"), "id")
                      .select("id", "n", "prefix", "met"), "prefixes")
     place = F.array_position("prefix", F.col("shingle")) - 1
     postings = found.join(prefixes, "id").select("shingle", "id", "n", "met", place.alias("place"))

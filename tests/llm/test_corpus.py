@@ -73,6 +73,19 @@ def test_similar_documents_equal_brute_force(spark, size, percent):
         texts, size, percent)
 
 
+def test_similar_documents_with_prefixes_of_unequal_length(spark):
+    """A longer prefix may share only as many shingles as the shorter one asks for."""
+    rare, copied = ([f"{name}{i}" for i in range(n)] for name, n in (("rare", 12), ("hot", 21)))
+    texts = [rare[:11], rare, *[copied[:20]] * 100, copied]
+    rng = random.Random(4)
+    for k in range(60):
+        text = [f"own{k}x{i}" for i in range(rng.randint(8, 40))]
+        texts += [text] * rng.choice([1, 1, 30]) + [text + ["more"], ["less"] + text]
+    texts = [" ".join(t) for t in texts]
+    rows = ngram_join.join_similar(documents(spark, texts), 3, 90).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in rows} == brute_components(texts, 3, 90)
+
+
 def test_similar_documents_of_none(spark):
     assert ngram_join.join_similar(documents(spark, ["a"]).where("doc_id > 1")).count() == 0
 
