@@ -1,7 +1,8 @@
 """Find benchmark items inside documents.
 
 Every window of a document that is as long as an item and shares a word shingle with it gets a
-SimHash fingerprint; other windows have similarity 0 to every item. Fingerprints are cut into
+SimHash fingerprint; other windows have similarity 0 to every item. A document shorter than the
+item is one window as a whole. Fingerprints are cut into
 blocks: if two differ in at most ``RADIUS`` bits, they differ in at most ``RADIUS // BLOCKS`` bits
 of some block, so probing each block within that distance finds all of them. An exact similarity
 of the weighted shingles then decides.
@@ -108,8 +109,8 @@ class ItemIndex:
         windows = defaultdict(set)
         for at, shingle in zip(hits[0].tolist(), hits[1].view(np.uint64).tolist()):
             for size, place in self.places[shingle]:
-                if size <= len(words):
-                    windows[size].add(min(max(at - place, 0), len(words) - size))
+                size = min(size, len(words))
+                windows[size].add(min(max(at - place, 0), len(words) - size))
         best: dict[int, tuple] = {}
         for size, starts in windows.items():
             starts = np.array(sorted(starts))

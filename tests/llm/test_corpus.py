@@ -124,6 +124,19 @@ def test_leaks_are_found_with_their_place(spark):
     assert nothing.where(F.size("leaks") > 0).count() == 0 and nothing.count() == len(texts) + 2
 
 
+def test_leaks_shorter_than_their_item_are_found(spark):
+    rng = random.Random(12)
+    items = [words(rng, n, 10**6) for n in (59, 30, 12)]
+    texts = [" ".join(t) for item in items for t in (item[:-1], item[1:], item[:len(item) // 2])]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id bigint, text string")
+    rows = decontaminate.find_leaks(documents(spark, texts), bench).select(
+        "doc_id", F.inline("leaks")).collect()
+    assert {r.doc_id: (r.item, r.start_word, r.n_words) for r in rows} == {
+        3 * i + k: (i, 0, len(item) - 1) for i, item in enumerate(items) for k in (0, 1)}
+    assert {r.similarity for r in rows if r.item == 0} == {54 / 55}
+
+
 # -- language model -------------------------------------------------------------------------
 
 def test_scores_equal_counts_and_form_a_distribution(spark):
