@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 # Text is compressed in pieces of this many bytes, so a long text keeps meeting the dictionary
 # instead of its own earlier lines.
 PIECE = 2048
+# Shorter text is repeated to this many bytes. Few bytes are stored as they are, whatever the
+# dictionary holds.
+LEAST = 128
 LEVEL = 6
 
 
@@ -62,8 +65,10 @@ class LanguageModel:
                 level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False))
 
     def sizes(self, text: str) -> np.ndarray:
-        """Compressed bytes of the whole text under each language's dictionary."""
+        """Compressed bytes of the text, repeated if short, under each language's dictionary."""
         raw = text.lower().encode("utf-8", "surrogatepass")
+        if len(raw) < LEAST:
+            raw = (raw + b"\n") * -(-LEAST // (len(raw) + 1))
         pieces = [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
         return np.array([sum(len(p.compress(x)) for x in pieces) for p in self.packers])
 
