@@ -1,17 +1,15 @@
 """Find benchmark items inside documents.
 
-Every window of a document that is as long as an item and shares a word shingle with it gets a
-SimHash fingerprint; other windows have similarity 0 to every item. A document shorter than the
-item is one window as a whole. Fingerprints are cut into
-blocks: if two differ in at most ``RADIUS`` bits, they differ in at most ``RADIUS // BLOCKS`` bits
-of some block, so probing each block within that distance finds all of them. An exact similarity
-of the weighted shingles then decides.
+Windows of a document are as long as an item and laid so that a shingle of words stands at the
+same place in both; a document shorter than the item is one window as a whole. A window similar to
+an item shares most of its own shingles with it, so windows with fewer known shingles are passed
+over, and only items that hold one of the rarer shingles are compared. The exact similarity of the
+weighted shingles then decides.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +19,12 @@ from pyspark.sql import functions as F
 from tamis.llm.words import NOT_ALPHANUMERIC, pieces, shingle_hashes, split_words
 
 SHINGLE = 5
-BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 15
 # Benchmark items searched for in one scan of the documents; more items take more scans.
 ITEMS_AT_ONCE = 50_000
 LEAKS = "array<struct<item: bigint, similarity: double, start_word: bigint, n_words: bigint>>"
 _LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("similarity", pa.float64()),
                              ("start_word", pa.int64()), ("n_words", pa.int64())]))
 
-_ERRORS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1)
-                    for bits in combinations(range(BLOCK_BITS), n)], np.uint64)
-
-
-def fingerprints(words: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each row of word hashes; repeated words weigh more."""
-    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(*words.shape, 8),
-                         axis=2, bitorder="little")
-    ones = bits.sum(axis=1, dtype=np.int64)
-    return np.packbits(2 * ones > words.shape[1], axis=1, bitorder="little").view(np.uint64)[:, 0]
-
 
 def similarity(a: Counter, b: Counter) -> float:
     """Weighted Jaccard similarity: shared weight over joint weight."""
@@ -47,12 +33,12 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint block."""
+    """Benchmark items by shingle."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words = split_words(pa.array(texts, pa.large_string()), NOT_ALPHANUMERIC)
-        self.ids, self.sizes, self.shingles, prints = [], [], [], []
-        places = defaultdict(set)
+        self.ids, self.sizes, self.shingles = [], [], []
+        places, self.holders = defaultdict(set), defaultdict(list)
         for item, a, b in zip(ids, words.bounds, words.bounds[1:]):
             if a == b:
                 continue
@@ -60,37 +46,29 @@ class ItemIndex:
             self.ids.append(item)
             self.sizes.append(int(b - a))
             self.shingles.append(Counter(own.tolist()))
-            prints.append(fingerprints(words.hashes[None, a:b])[0])
+            for shingle in self.shingles[-1]:
+                self.holders[shingle].append(len(self.ids) - 1)
             for i, shingle in enumerate(own.tolist()):
                 places[shingle].add((int(b - a), i))
-        self.prints = np.array(prints, np.uint64)
         self.places = {k: sorted(v) for k, v in places.items()}
         self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.widths = sorted({min(SHINGLE, n) for n in self.sizes})
-        self.blocks = []
-        for block in range(BLOCKS):
-            values = self._block(self.prints, block)
-            order = np.argsort(values, kind="stable")
-            starts = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.blocks.append((order, starts))
-
-    @staticmethod
-    def _block(prints: np.ndarray, block: int) -> np.ndarray:
-        return (prints >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
-
-    def within_radius(self, fingerprint: np.uint64) -> np.ndarray:
-        """Positions of all items whose fingerprint differs in at most ``RADIUS`` bits."""
-        found = []
-        for block, (order, starts) in enumerate(self.blocks):
-            probes = (self._block(fingerprint, block) ^ _ERRORS).astype(np.int64)
-            for p in probes[starts[probes + 1] > starts[probes]]:
-                found.append(order[starts[p]:starts[p + 1]])
-        if not found:
-            return np.empty(0, np.int64)
-        near = np.unique(np.concatenate(found))
-        return near[np.bitwise_count(self.prints[near] ^ fingerprint) <= RADIUS]
+
+    def candidates(self, own: Counter, least: float) -> list[int]:
+        """Positions of all items that may share a weight of ``least`` with the shingles ``own``.
+
+        The rarest shingles are looked up until those left weigh too little on their own.
+        """
+        known = sorted((x for x in own if x in self.holders), key=lambda x: len(self.holders[x]))
+        left, found = sum(own[x] for x in known), set()
+        for x in known:
+            if left < least:
+                break
+            found.update(self.holders[x])
+            left -= own[x]
+        return sorted(found)
 
     def shared_places(self, hashes: np.ndarray) -> np.ndarray:
         """Word positions at which a shingle of some item begins."""
@@ -114,17 +92,15 @@ class ItemIndex:
         best: dict[int, tuple] = {}
         for size, starts in windows.items():
             starts = np.array(sorted(starts))
-            for i in range(0, len(starts), 4096):
-                part = starts[i:i + 4096]
-                prints = fingerprints(words[part[:, None] + np.arange(size)])
-                for start, fingerprint in zip(part.tolist(), prints):
-                    near = self.within_radius(fingerprint)
-                    if len(near):
-                        own = Counter(shingle_hashes(words[start:start + size], SHINGLE).tolist())
-                    for item in near.tolist():
-                        rate = similarity(own, self.shingles[item])
-                        if rate >= threshold and rate > best.get(item, (0,))[0]:
-                            best[item] = (rate, start, size)
+            weight = size - min(SHINGLE, size) + 1
+            least = threshold * weight - 1e-6
+            held = np.searchsorted(hits[0], starts + weight) - np.searchsorted(hits[0], starts)
+            for start in starts[held >= least].tolist():
+                own = Counter(shingle_hashes(words[start:start + size], SHINGLE).tolist())
+                for item in self.candidates(own, least):
+                    rate = similarity(own, self.shingles[item])
+                    if rate >= threshold and rate > best.get(item, (0,))[0]:
+                        best[item] = (rate, start, size)
         return [{"item": self.ids[i], "similarity": s, "start_word": a, "n_words": n}
                 for i, (s, a, n) in sorted(best.items())]
 

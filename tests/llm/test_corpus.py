@@ -137,6 +137,17 @@ def test_leaks_shorter_than_their_item_are_found(spark):
     assert {r.similarity for r in rows if r.item == 0} == {54 / 55}
 
 
+def test_leaks_just_over_the_limit_are_all_found(spark):
+    rng = random.Random(13)
+    items = [words(rng, 200, 10**6) for _ in range(400)]
+    texts = [" ".join(words(rng, 5, 10**6) + item[:179] + words(rng, 30, 10**6)) for item in items]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id bigint, text string")
+    rows = decontaminate.find_leaks(documents(spark, texts), bench).select(
+        "doc_id", F.inline("leaks")).collect()
+    assert {(r.doc_id, r.item, r.start_word) for r in rows} == {(i, i, 5) for i in range(400)}
+
+
 # -- language model -------------------------------------------------------------------------
 
 def test_scores_equal_counts_and_form_a_distribution(spark):
