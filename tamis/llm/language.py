@@ -32,7 +32,8 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     """Sample text per language for the dictionaries, at most ``size`` bytes each.
 
     About ``documents`` rows per language are drawn by a hash of their key, and each gives an
-    equal share of the sample; rows without text or language are left out. Only this bounded
+    equal share of the sample, from a place drawn by the same key, so that headers which many
+    texts open with do not fill it; rows without text or language are left out. Only this bounded
     sample reaches the caller.
     """
     share = max(64, 2 * size // documents)
@@ -42,8 +43,11 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
         return {}
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, documents / n)])
+    places = F.greatest(F.length(text) - share, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(F.col(key), F.lit("place")), places).cast("int") + 1
     rows = (usable.where(draw < rate[F.col(lang)])
-            .select(F.col(lang), F.xxhash64(F.col(key)), F.substring(F.lower(text), 1, share))
+            .select(F.col(lang), F.xxhash64(F.col(key)),
+                    F.lower(F.substring(F.col(text), start, F.lit(share))))
             .distinct().collect())
     samples = defaultdict(list)
     for language, _, piece in sorted(rows):

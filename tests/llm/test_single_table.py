@@ -131,6 +131,12 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.lang_pred, r.score, r.accepted) for r in odd} == {("und", 0.0, False)}
 
 
+def test_language_samples_hold_more_than_common_headers(spark):
+    texts = ["licence " * 100 + f"body{i} " * 400 for i in range(50)]
+    sample = language.language_samples(documents(spark, texts, lang=dict.fromkeys(range(50), "xx")))["xx"].decode()
+    assert sum(f"body{i} " in sample for i in range(50)) > 25
+
+
 def test_languages_without_labels(spark):
     df = documents(spark, ["some text"])
     assert language.language_samples(df) == {}
