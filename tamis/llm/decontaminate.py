@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.llm.words import NOT_ALPHANUMERIC, pieces, shingle_hashes, split_words
+from tamis.session import stage
 
 SHINGLE = 5
-# Benchmark items searched for in one scan of the documents; more items take more scans.
-ITEMS_AT_ONCE = 50_000
+# Bytes of benchmark text searched for in one scan of the documents; more text takes more scans.
+BYTES_AT_ONCE = 1 << 22
 LEAKS = "array<struct<item: bigint, similarity: double, start_word: bigint, n_words: bigint>>"
 _LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("similarity", pa.float64()),
                              ("start_word", pa.int64()), ("n_words", pa.int64())]))
@@ -112,18 +113,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     Texts are compared by words of letters and digits, without case, in shingles of five; an item
     of fewer words is one shingle. Items without words are never found, and NULL texts hold none.
     An existing ``leaks`` column is replaced.
+
+    A large benchmark is searched for in parts, of which the driver and the executors hold one at a
+    time; the documents are written with the leaks found so far between two parts.
     """
     spark = documents.sparkSession
     items = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_key).cast("bigint").alias("id"), F.col(item_text).alias("text"))
-    scans = -(-items.count() // ITEMS_AT_ONCE)
-    found = []
+    scans = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_AT_ONCE)
+    found = documents.withColumn("leaks", F.array().cast(LEAKS))
     for scan in range(scans):
         dealt = F.pmod(F.xxhash64("id", "text"), F.lit(scans)) == scan
         rows = sorted(tuple(r) for r in items.where(dealt).collect())
-        found.append(_finder(spark.sparkContext.broadcast(rows), threshold)(F.col(text)))
-    nothing = F.array().cast(LEAKS)
-    return documents.withColumn("leaks", F.concat(nothing, *found))
+        part = spark.sparkContext.broadcast(rows)
+        found = found.withColumn("leaks", F.concat("leaks", _finder(part, threshold)(F.col(text))))
+        if scan < scans - 1:
+            found = stage(found, "leaks")
+            part.destroy()
+    return found
 
 
 _INDEXES: dict[int, tuple[list, ItemIndex]] = {}

@@ -148,6 +148,24 @@ def test_leaks_just_over_the_limit_are_all_found(spark):
     assert {(r.doc_id, r.item, r.start_word) for r in rows} == {(i, i, 5) for i in range(400)}
 
 
+def test_leaks_of_a_benchmark_in_parts(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [words(rng, 20, 10**6) for _ in range(40)]
+    df = documents(spark, [" ".join(items[i] + items[(i + 1) % 40]) for i in range(40)])
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id bigint, text string")
+    parts, finder = [], decontaminate._finder
+
+    def spy(part, threshold):
+        parts.append(sum(len(text) for _, text in part.value))
+        return finder(part, threshold)
+    monkeypatch.setattr(decontaminate, "_finder", spy)
+    monkeypatch.setattr(decontaminate, "BYTES_AT_ONCE", 2500)
+    rows = decontaminate.find_leaks(df, bench).select("doc_id", F.inline("leaks")).collect()
+    assert {(r.doc_id, r.item) for r in rows} == {(i, (i + k) % 40) for i in range(40) for k in (0, 1)}
+    assert len(rows) == 80 and len(parts) == 3 and max(parts) < sum(parts)
+
+
 # -- language model -------------------------------------------------------------------------
 
 def test_scores_equal_counts_and_form_a_distribution(spark):
