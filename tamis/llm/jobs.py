@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.llm import (
-    context_tree, decontaminate, language, line_dedup, mixing, ngram_join, token_counts, top_k, warc,
+    context_tree, decontaminate, language, line_dedup, mixing, ngram_join, token_counts, token_files,
+    top_k, warc,
 )
 from tamis.llm import personal_data as personal
 from tamis.session import run_path
@@ -38,6 +39,19 @@ def token_lengths(spark: SparkSession, root: str, tokenizer_path: str | None = N
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
+def token_archive(spark: SparkSession, root: str, tokenizer_path: str | None = None,
+                  end_id: int = 2, out: str | None = None) -> DataFrame:
+    """Write the token ids of every document to token files, then look each document up there."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = out or run_path(spark, "token_files")
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    token_files.write_token_files(documents, path, out, end_id)
+    found = token_files.find_documents(documents, out)
+    return found.select(F.col("key").alias("doc_id"), "start",
+                        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
+
+
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because others hold them, and a digest of the rest."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
