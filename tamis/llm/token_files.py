@@ -208,7 +208,8 @@ def find_documents(keys: DataFrame, out: str, key: str = "doc_id") -> DataFrame:
     """
     system, folder = fs.FileSystem.from_uri(out)
     with system.open_input_stream(f"{folder}/manifest.json", compression=None) as file:
-        bits = json.loads(file.read())["index_bits"]
+        manifest = json.loads(file.read())
+    bits, shards = manifest["index_bits"], len(manifest["shards"])
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files = TokenFiles(out)
@@ -230,7 +231,7 @@ def find_documents(keys: DataFrame, out: str, key: str = "doc_id") -> DataFrame:
             yield pa.record_batch([pa.array(c) for c in zip(*rows)], schema=FOUND)
 
     hashed = keys.select(_key(key)).distinct().withColumn("hash", F.xxhash64("key"))
-    places = (hashed.repartition(_part(F.col("hash"), bits))
+    places = (hashed.repartition(1 << bits, _part(F.col("hash"), bits))
               .mapInPandas(locate, "key bigint, shard bigint, first bigint, last bigint"))
-    return (places.repartition("shard").sortWithinPartitions("shard", "first")
+    return (places.repartition(max(1, shards), "shard").sortWithinPartitions("shard", "first")
             .mapInArrow(read, "key bigint, start bigint, ids binary"))
