@@ -28,7 +28,7 @@ from tamis.session import stage
 
 SPACES = b" \t"
 STOPS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches across these
-SHARD_BYTES = 16 << 20  # of text, unless one text is longer
+SHARD_BYTES = 8 << 20  # of text, unless one text is longer
 NO_LANGUAGE = "und"
 
 INDEX = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.large_string()),
@@ -100,8 +100,9 @@ class PhraseIndex:
                 last = self.after[last]
                 hashed = mix(hashed * _JOIN + word[last])
             rows = np.flatnonzero(alive)
-            begins = np.flatnonzero(np.diff(hashed[rows], prepend=~hashed[rows[:1]]) != 0)
-            yield rows[begins], np.diff(np.append(begins, len(rows))), hashed[rows[begins]]
+            found = hashed[rows]
+            begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+            yield rows[begins], np.diff(np.append(begins, len(rows))), found[begins]
 
     def spell(self, rows: np.ndarray, size: int) -> pa.Array:
         """The first ``size`` words of some rows, with spaces between."""
