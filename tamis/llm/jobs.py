@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.llm import (
-    context_tree, decontaminate, language, line_dedup, mixing, ngram_join, phrases, token_counts,
-    token_files, top_k, warc,
+    context_tree, decontaminate, divergence, language, line_dedup, mixing, ngram_join, phrases,
+    token_counts, token_files, top_k, warc,
 )
 from tamis.llm import personal_data as personal
 from tamis.session import run_path
@@ -52,6 +52,11 @@ def token_archive(spark: SparkSession, root: str, tokenizer_path: str | None = N
                         F.crc32("ids").alias("ids_crc32"))
 
 
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources, and its typical words."""
+    return divergence.audit_sources(_table(spark, root, "documents"))
+
+
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of two or three words in each language that stand out most."""
     return phrases.mine_phrases(_table(spark, root, "documents").select("text", "lang"))

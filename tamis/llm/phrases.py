@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tamis.llm.sieve import frequent, passes
 from tamis.llm.words import hash_spans, mix, pieces, split_words
-from tamis.session import stage
+from tamis.session import run_path, stage
 
 SPACES = b" \t"
 STOPS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches across these
 SHARD_BYTES = 8 << 20  # of text, unless one text is longer
 NO_LANGUAGE = "und"
+SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min": 1}
 
 INDEX = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.large_string()),
                    ("before", pa.large_binary())])
@@ -127,8 +128,11 @@ def index_phrases(documents: DataFrame, longest: int, text: str = "text",
 
     rows = documents.select(F.col(f"`{text}`").alias("text"),
                             F.coalesce(F.col(f"`{lang}`"), F.lit(NO_LANGUAGE)).alias("lang"))
-    return stage(rows.mapInArrow(build, "lang string, n_words bigint, words string, before binary"),
-                 "phrase_index")
+    index = rows.mapInArrow(build, "lang string, n_words bigint, words string, before binary")
+    path = run_path(documents.sparkSession, "phrase_index")
+    # Rows are large, so a task that reads them back should get few.
+    index.write.options(**SMALL_GROUPS).parquet(path)
+    return documents.sparkSession.read.schema(index.schema).parquet(path)
 
 
 def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseIndex]]:
@@ -150,7 +154,8 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
                 *_, (_, count, hashed) = found.extend(shared.value)
                 yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(count)], HASHES)
 
-        sieves = [*sieves, frequent(index.mapInArrow(hashes, "hash bigint, n bigint"), at_least)]
+        table, _ = frequent(index.mapInArrow(hashes, "hash bigint, n bigint"), at_least)
+        sieves = [*sieves, table]
         shared.unpersist()
     shared = context.broadcast(sieves)
 

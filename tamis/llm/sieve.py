@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 PLACE_BITS = 26  # 8 MB
 
 
-def frequent(counts: DataFrame, at_least: int) -> np.ndarray:
-    """The bit table of all ``hash`` whose ``n`` add up to ``at_least``."""
+def frequent(counts: DataFrame, at_least: int, flag: str | None = None,
+             ) -> tuple[np.ndarray, bool]:
+    """The bit table of all ``hash`` whose ``n`` add up to ``at_least``, and whether ``flag`` is set
+    for any of them."""
     place = F.shiftrightunsigned("hash", 64 - PLACE_BITS)
-    bits = (counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+    flags = [F.max(flag).alias(flag)] if flag else []
+    bits = (counts.groupBy("hash").agg(F.sum("n").alias("n"), *flags).where(F.col("n") >= at_least)
             .groupBy(F.shiftright(place, 6).alias("cell"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"),
-                                          place.bitwiseAND(63).cast("int"))).alias("bits")))
+                                          place.bitwiseAND(63).cast("int"))).alias("bits"), *flags))
     found = bits.toArrow()  # at most one row for each 64 bits of the table
     table = np.zeros(1 << PLACE_BITS - 6, np.int64)
     table[found["cell"].to_numpy()] = found["bits"].to_numpy()
-    return table
+    return table, flag is not None and any(found[flag].to_pylist())
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
