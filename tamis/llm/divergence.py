@@ -249,7 +249,8 @@ def audit_sources(documents: DataFrame, at_least: int = 10, top: int = 10, text:
              .select("lang", F.col("all.source").alias("sources"), F.col("all.n").alias("totals"))
              .join(kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_words")),
                    "lang"))
-    values = stage(kept.join(langs, "lang").mapInArrow(lambda b: _compare(b, top), _sql(VALUES)),
+    # A few bytes for each source, where the result has a row for each pair of them.
+    values = stage(kept.join(F.broadcast(langs), "lang").mapInArrow(lambda b: _compare(b, top), _sql(VALUES)),
                    "source_distances")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")

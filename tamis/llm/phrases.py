@@ -28,7 +28,7 @@ from tamis.session import run_path, stage
 
 SPACES = b" \t"
 STOPS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches across these
-SHARD_BYTES = 8 << 20  # of text, unless one text is longer
+SHARD_BYTES = 6 << 20  # of text, unless one text is longer
 NO_LANGUAGE = "und"
 SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min": 1}
 
@@ -169,7 +169,7 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
                                        pa.array(count[keep])], PHRASES)
 
     counts = index.mapInArrow(spelled, "lang string, phrase string, words int, n bigint")
-    return (counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return (counts.repartition("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= at_least))
 
 

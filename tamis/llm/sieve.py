@@ -18,10 +18,11 @@ PLACE_BITS = 26  # 8 MB
 def frequent(counts: DataFrame, at_least: int, flag: str | None = None,
              ) -> tuple[np.ndarray, bool]:
     """The bit table of all ``hash`` whose ``n`` add up to ``at_least``, and whether ``flag`` is set
-    for any of them."""
+    for any of them. A task should send each hash about once, as nothing is added up before the
+    shuffle."""
     place = F.shiftrightunsigned("hash", 64 - PLACE_BITS)
     flags = [F.max(flag).alias(flag)] if flag else []
-    bits = (counts.groupBy("hash").agg(F.sum("n").alias("n"), *flags).where(F.col("n") >= at_least)
+    bits = (counts.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"), *flags).where(F.col("n") >= at_least)
             .groupBy(F.shiftright(place, 6).alias("cell"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"),
                                           place.bitwiseAND(63).cast("int"))).alias("bits"), *flags))
