@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.sieve import frequent, passes
+from tamis.llm.sieve import frequent, passes, shorten
 from tamis.llm.words import hash_spans, mix, pieces, split_words
 from tamis.session import run_path, stage
 
@@ -113,7 +113,7 @@ class TermShard:
         n = np.bincount(pairs[_runs(pairs)] >> 32, minlength=len(begins))
         longer = np.logical_or.reduceat(self.ends - self.starts > length, begins) if len(begins) else []
         some = n > 0
-        return pa.record_batch([hashes[begins][some].view(np.int64), n[some],
+        return pa.record_batch([shorten(hashes[begins][some]), n[some],
                                 pa.array(longer, pa.bool_()).filter(pa.array(some))], schema=PREFIXES)
 
     def count(self, length: int, sieve: np.ndarray) -> pa.RecordBatch:

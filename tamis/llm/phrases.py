@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.sieve import frequent, passes
+from tamis.llm.sieve import add_up, frequent, passes
 from tamis.llm.words import hash_spans, mix, pieces, split_words
 from tamis.session import run_path, stage
 
@@ -34,7 +34,6 @@ SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min
 
 INDEX = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.large_string()),
                    ("before", pa.large_binary())])
-HASHES = pa.schema([("hash", pa.int64()), ("n", pa.int64())])
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()),
                      ("n", pa.int64())])
 _JOIN = np.uint64(0xA24BAED4963EE407)
@@ -150,9 +149,8 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
         shared = context.broadcast(sieves)
 
         def hashes(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for _, found in _indexes(batches):
-                *_, (_, count, hashed) = found.extend(shared.value)
-                yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(count)], HASHES)
+            longest_found = ([*found.extend(shared.value)][-1] for _, found in _indexes(batches))
+            return add_up(((hashed, count) for _, count, hashed in longest_found), at_least)
 
         table, _ = frequent(index.mapInArrow(hashes, "hash bigint, n bigint"), at_least)
         sieves = [*sieves, table]
