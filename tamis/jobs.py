@@ -13,7 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.plans import aviation, census, crime, extracts, retail
+from tamis.plans import (
+    aviation, census, crime, extracts, misspellings, record_keys, retail, rotations,
+)
 from tamis.streaming.flight_audit import flights_audit_histogram_stream, flights_audit_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -56,6 +58,12 @@ JOBS: dict[str, Job] = {
     "extracts_csv_load": extracts.load_csv_extracts,
     "extracts_dedup": extracts.extracts_dedup,
     "flights_broken_keys": extracts.flights_broken_keys,
+    "extracts_smallest_keys": record_keys.extracts_smallest_keys,
+    "names_misspelt": misspellings.names_misspelt,
+    "fl_rotation_breaks": rotations.fl_rotation_breaks,
+    "fl_delay_passed_on": rotations.fl_delay_passed_on,
+    "fl_busiest_moment": rotations.fl_busiest_moment,
+    "fl_fewest_legs": rotations.fl_fewest_legs,
     "flights_audit_histogram_stream": flights_audit_histogram_stream,
     "crime_report": crime.crime_report,
     **{name: getattr(crime, name) for name in crime.RANKED_MEASURES},

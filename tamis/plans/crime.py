@@ -30,7 +30,7 @@ SHARE_COLUMNS = ("racepctblack", "racePctWhite", "racePctAsian", "racePctHisp")
 
 
 def is_blank(c: str):
-    """NULL, empty or only whitespace."""
+    """NULL, empty or only spaces; a tab is a value."""
     col = F.col(f"`{c}`")
     return col.isNull() | (F.trim(col) == "")
 

@@ -10,7 +10,9 @@ from tamis.plans import aviation_sql as av
 from tamis.plans import census_sql as ce
 from tamis.plans import crime_sql as cr
 from tamis.plans import extracts_sql as ex
+from tamis.plans import misspellings_sql as mi
 from tamis.plans import retail_sql as rt
+from tamis.plans import rotations_sql as ro
 
 
 def oracle_queries() -> dict[str, str]:
@@ -87,6 +89,11 @@ def oracle_queries() -> dict[str, str]:
         "rt_bought_together": rt.BOUGHT_TOGETHER_SQL,
         "extracts_dedup": ex.REPEATED_ROWS_SQL,
         "flights_broken_keys": ex.BROKEN_KEYS_SQL,
+        "names_misspelt": mi.MISSPELT_NAMES_SQL,
+        "fl_rotation_breaks": ro.ROTATION_BREAKS_SQL,
+        "fl_delay_passed_on": ro.DELAY_PASSED_ON_SQL,
+        "fl_busiest_moment": ro.BUSIEST_MOMENT_SQL,
+        "fl_fewest_legs": ro.FEWEST_LEGS_SQL,
         "cr_rank_police_budget": cr.RANK_POLICE_BUDGET_SQL,
         "cr_rank_violent_crime": cr.RANK_VIOLENT_CRIME_SQL,
         "cr_rank_population": cr.RANK_POPULATION_SQL,
