@@ -34,8 +34,8 @@ SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min
 
 INDEX = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.large_string()),
                    ("before", pa.large_binary())])
-PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()),
-                     ("n", pa.int64())])
+PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+PHRASES_MERGED = 1 << 21  # counts that a task adds up before it sends them
 _JOIN = np.uint64(0xA24BAED4963EE407)
 
 
@@ -159,16 +159,34 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _indexes(batches):
-            for size, (rows, count, hashed) in zip(range(1, longest + 1), found.extend(shared.value)):
+            for size, (rows, count, hashed) in enumerate(found.extend(shared.value[:-1]), 1):
                 keep = passes(shared.value[size - 1], hashed)
-                n = int(keep.sum())
-                yield pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(n, np.int32))),
-                                       found.spell(rows[keep], size), pa.array(np.full(n, size, np.int32)),
-                                       pa.array(count[keep])], PHRASES)
-
-    counts = index.mapInArrow(spelled, "lang string, phrase string, words int, n bigint")
-    return (counts.repartition("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= at_least))
+                yield pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(keep.sum(), np.int32))),
+                                       found.spell(rows[keep], size), pa.array(count[keep])], PHRASES)
+
+    counts = index.mapInArrow(lambda b: _add_up_phrases(spelled(b)), "lang string, phrase string, n bigint")
+    return (counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= at_least)
+            .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"))
+
+
+def _add_up_phrases(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts, with those of a phrase in several shards of a task mostly added up."""
+    waiting, size = [], 0
+    for batch in found:
+        waiting.append(batch)
+        size += len(batch)
+        if size > PHRASES_MERGED:
+            yield from _sums(waiting)
+            waiting, size = [], 0
+    if size:
+        yield from _sums(waiting)
+
+
+def _sums(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches).group_by(["lang", "phrase"], use_threads=False)
+    sums = table.aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"])
+    return iter(sums.rename_columns(PHRASES.names).to_batches())
 
 
 def _part(first: Column, size: Column) -> Column:
