@@ -98,8 +98,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     A line is compared without outer blanks and with A-Z in lower case. Lines of at least
     ``min_chars`` code points that ``min_docs`` documents hold are dropped from all of them but
     the one with the largest key, which keeps every copy. Other lines stay in order. A NULL or
-    empty text is one empty line. Keys must be unique; existing columns of the added names are
-    replaced, and names starting with ``_tamis_`` are reserved. The documents enter the store of lines in ``batches`` parts.
+    empty text is one empty line. Repeated rows are one document and lose the same lines, so rows
+    that share a key must share their text. Existing columns of the added names are replaced, and names starting with ``_tamis_`` are reserved. The documents enter the store of lines in ``batches`` parts.
     """
     part = F.pmod(F.xxhash64("doc"), F.lit(batches)).cast("int")
     path = run_path(documents.sparkSession, "document_lines")
@@ -110,7 +110,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
     dropped = stage(runs.repeated(lines, min_docs).groupBy("doc").agg(
-        F.array_sort(F.collect_list("position")).alias("_tamis_dropped")), "repeated_lines")
+        F.array_sort(F.collect_set("position")).alias("_tamis_dropped")), "repeated_lines")
     # One plan at every size: the documents meet their dropped lines in a merge join.
     dropped = dropped.withColumnRenamed("doc", "_tamis_doc").hint("merge")
     rest = documents.drop("n_lines", "n_dropped")

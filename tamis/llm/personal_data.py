@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -139,14 +140,20 @@ def traits(kind: str, span: str, before: str) -> str:
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple]:
     """Candidate spans that overlap no fixed one, each with its votes and traits."""
     numbers = DIGIT.search(text) is not None
-    found, last = [], sorted((a, b) for _, a, b in taken)
-    starts = [a for a, _ in last]
+    found: list[tuple] = []
+    starts, ends = [], []  # of the fixed spans, overlapping ones as one
+    for _, a, b in sorted(taken, key=lambda span: span[1]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     for kind, pattern in CANDIDATES.items():
         if kind != "person" and not numbers:
             continue
         for m in pattern.finditer(text):
-            i = np.searchsorted(starts, m.end()) if last else 0
-            if i and any(b > m.start() for _, b in last[max(0, i - 4):i]):
+            i = bisect_left(starts, m.end())
+            if i and ends[i - 1] > m.start():
                 continue
             before = text[max(0, m.start() - AROUND):m.start()]
             found.append((kind, *m.span(), votes(kind, m[0], before), traits(kind, m[0], before)))

@@ -128,7 +128,7 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
              .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
              .where(F.col("n") > 1).drop("n"))
     again = (keys.join(first, ["digest", "size"]).where(F.col("page_id") != F.col("refers_to"))
-             .select("page_id", "refers_to"))
+             .select("page_id", "refers_to").distinct())
     return pages.join(again, "page_id", "left")
 
 
@@ -136,7 +136,7 @@ def write_archives(pages: DataFrame, out: str, key: str = "page_id", url: str =
                    html: str = "html", min_bytes: int = 0) -> DataFrame:
     """Write a record for each page into archive files under ``out``; return ``path, records``.
 
-    A NULL page has an empty payload. Rows without a key are left out, as records need one. A
+    A NULL page has an empty payload, and a repeated row a record of its own. Rows without a key are left out, as records need one. A
     task attempt names its own files and the returned table lists those of the attempts that
     counted, so a repeated task neither loses nor doubles records. ``out`` is a folder that all
     executors can write to, by any scheme that pyarrow's file systems know.

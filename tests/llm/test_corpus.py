@@ -243,3 +243,11 @@ def test_credentials_are_learned_without_labels(spark):
     assert rows[81].spans == rows[82].spans == []
     assert [tuple(s) for s in rows[83].base] == [("email", 9, 24)] == [
         tuple(s) for s in rows[83].spans]
+
+
+def test_nothing_is_added_inside_a_fixed_span():
+    text = "password: 1.1.1.1.2.2.2.2.3.3.3.3.4.4.4.4.5.5.5.5k9Xq@example.org"  # made up
+    fixed = personal.fixed_spans(text)
+    assert len(fixed) > 5
+    assert all(end <= a or begin >= b for _, begin, end, *_ in personal.candidates(text, fixed)
+               for _, a, b in fixed)

@@ -108,6 +108,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc, r.name) for r in rows} == {("extra", 7)}
 
 
+def test_repeated_documents_lose_the_same_lines(spark):
+    shared = "a line long enough to be compared with others"
+    df = documents(spark, [f"own {i}\n{shared}\n{shared}" for i in range(6)])
+    found = line_dedup.drop_repeated_lines(df.unionByName(df.limit(3))).collect()
+    assert sorted((r.doc_id, r.text.count(shared), r.n_dropped) for r in found) == [
+        (i, 0, 2) for i in (0, 0, 1, 1, 2, 2, 3, 4)] + [(5, 2, 0)]
+
+
 def test_repeated_lines_of_no_documents(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, ["x"]).where("doc_id > 1")).count() == 0
 
@@ -164,6 +172,14 @@ def test_archives_round_trip(spark, scratch):
         assert r.payload == (raw if original == page else None)
 
 
+def test_repeated_pages_get_a_record_each(spark, scratch):
+    pages = [(1, "u", "a"), (2, "u", "a"), (2, "u", "a"), (3, "u", "b")]
+    df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    out = f"file://{scratch}/archives"
+    rows = warc.read_archives(warc.write_archives(df, out), out).collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in rows) == [(1, 0), (2, 1), (2, 1), (3, 0)]
+
+
 def test_archives_tell_damage():
     record = warc.build_record(1, "u", b"payload", None)
     (headers, block), = warc.read_records(io.BytesIO(record))
