@@ -3,29 +3,53 @@
 Windows of a document are as long as an item and laid so that a shingle of words stands at the
 same place in both; a document shorter than the item is one window as a whole. A window similar to
 an item shares most of its own shingles with it, so windows with fewer known shingles are passed
-over, and only items that hold one of the rarer shingles are compared. The exact similarity of the
-weighted shingles then decides.
+over. Every other window gets a SimHash fingerprint, cut into blocks: if two fingerprints differ in
+at most ``RADIUS`` bits, some block differs in at most ``RADIUS // BLOCKS``, so probing each block
+within that distance finds all items in the radius. The exact similarity of the weighted shingles
+then decides.
+
+Fingerprints take the n-th copy of a shingle as a shingle of its own, so that no repeated word
+outweighs the rest. At a similarity of 0.8 they then differ in 19 of 128 bits on average, with a
+standard deviation of 4; about one window in a million lies beyond the radius. A lower
+``threshold`` loses more of those just over it.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.llm.words import NOT_ALPHANUMERIC, pieces, shingle_hashes, split_words
+from tamis.llm.words import NOT_ALPHANUMERIC, mix, pieces, shingle_hashes, split_words
 from tamis.session import stage
 
 SHINGLE = 5
+BLOCKS, BLOCK_BITS, RADIUS = 8, 16, 39
 # Bytes of benchmark text searched for in one scan of the documents; more text takes more scans.
 BYTES_AT_ONCE = 1 << 22
 LEAKS = "array<struct<item: bigint, similarity: double, start_word: bigint, n_words: bigint>>"
 _LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("similarity", pa.float64()),
                              ("start_word", pa.int64()), ("n_words", pa.int64())]))
 
+# All ways in which a block may differ, as bits to flip.
+_FLIPS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1)
+                   for bits in combinations(range(BLOCK_BITS), n)])
+_EVERY_BLOCK = np.arange(BLOCKS)[:, None]
+
+
+def fingerprint(shingles: np.ndarray) -> np.ndarray:
+    """SimHash of a bag of shingle hashes: for each bit, what most of them have. In blocks."""
+    ordered = np.sort(shingles)
+    copy = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    own = mix(ordered + copy.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    hashes = np.stack([own, mix(own ^ np.uint64(0xA24BAED4963EE407))], axis=1)
+    ones = np.unpackbits(hashes.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > len(own)).view(np.uint16)
+
 
 def similarity(a: Counter, b: Counter) -> float:
     """Weighted Jaccard similarity: shared weight over joint weight."""
@@ -34,12 +58,12 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by shingle."""
+    """Benchmark items by shingle and by fingerprint block."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words = split_words(pa.array(texts, pa.large_string()), NOT_ALPHANUMERIC)
-        self.ids, self.sizes, self.shingles = [], [], []
-        places, self.holders = defaultdict(set), defaultdict(list)
+        self.ids, self.sizes, self.shingles, prints = [], [], [], []
+        places = defaultdict(set)
         for item, a, b in zip(ids, words.bounds, words.bounds[1:]):
             if a == b:
                 continue
@@ -47,8 +71,7 @@ class ItemIndex:
             self.ids.append(item)
             self.sizes.append(int(b - a))
             self.shingles.append(Counter(own.tolist()))
-            for shingle in self.shingles[-1]:
-                self.holders[shingle].append(len(self.ids) - 1)
+            prints.append(fingerprint(own))
             for i, shingle in enumerate(own.tolist()):
                 places[shingle].add((int(b - a), i))
         self.places = {k: sorted(v) for k, v in places.items()}
@@ -56,20 +79,21 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.widths = sorted({min(SHINGLE, n) for n in self.sizes})
-
-    def candidates(self, own: Counter, least: float) -> list[int]:
-        """Positions of all items that may share a weight of ``least`` with the shingles ``own``.
-
-        The rarest shingles are looked up until those left weigh too little on their own.
-        """
-        known = sorted((x for x in own if x in self.holders), key=lambda x: len(self.holders[x]))
-        left, found = sum(own[x] for x in known), set()
-        for x in known:
-            if left < least:
-                break
-            found.update(self.holders[x])
-            left -= own[x]
-        return sorted(found)
+        self.prints = np.array(prints, np.uint16).reshape(-1, BLOCKS)
+        # Items by the value of each block; those of value v stand at starts[v]:starts[v + 1].
+        self.order = np.argsort(self.prints, axis=0, kind="stable").T
+        self.starts = np.stack([np.searchsorted(np.sort(block), np.arange((1 << BLOCK_BITS) + 1))
+                                for block in self.prints.T])
+
+    def within_radius(self, print_: np.ndarray) -> list[int]:
+        """Positions of all items whose fingerprint differs in at most ``RADIUS`` bits."""
+        probes = print_[:, None] ^ _FLIPS
+        first, last = self.starts[_EVERY_BLOCK, probes], self.starts[_EVERY_BLOCK, probes + 1]
+        near = [self.order[block, first[block, i]:last[block, i]]
+                for block, i in np.argwhere(last > first)]
+        near = np.unique(np.concatenate(near)) if near else np.empty(0, np.int64)
+        differ = np.bitwise_count(self.prints[near] ^ print_).sum(axis=1)
+        return near[differ <= RADIUS].tolist()
 
     def shared_places(self, hashes: np.ndarray) -> np.ndarray:
         """Word positions at which a shingle of some item begins."""
@@ -97,8 +121,9 @@ class ItemIndex:
             least = threshold * weight - 1e-6
             held = np.searchsorted(hits[0], starts + weight) - np.searchsorted(hits[0], starts)
             for start in starts[held >= least].tolist():
-                own = Counter(shingle_hashes(words[start:start + size], SHINGLE).tolist())
-                for item in self.candidates(own, least):
+                hashes = shingle_hashes(words[start:start + size], SHINGLE)
+                own = Counter(hashes.tolist())
+                for item in self.within_radius(fingerprint(hashes)):
                     rate = similarity(own, self.shingles[item])
                     if rate >= threshold and rate > best.get(item, (0,))[0]:
                         best[item] = (rate, start, size)

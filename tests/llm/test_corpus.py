@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,30 @@ def test_leaks_just_over_the_limit_are_all_found(spark):
     assert {(r.doc_id, r.item, r.start_word) for r in rows} == {(i, i, 5) for i in range(400)}
 
 
+def test_leaks_followed_by_one_repeated_word_are_found(spark):
+    rng = random.Random(15)
+    items = [words(rng, 200, 10**6) for _ in range(100)]
+    texts = [" ".join(item[:180] + ["again"] * 40) for item in items]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id bigint, text string")
+    rows = decontaminate.find_leaks(documents(spark, texts), bench).select(
+        "doc_id", F.inline("leaks")).collect()
+    assert {(r.doc_id, r.item, r.start_word) for r in rows} == {(i, i, 0) for i in range(100)}
+
+
+def test_every_fingerprint_within_the_radius_is_found():
+    rng = random.Random(16)
+    items = [" ".join(words(rng, rng.randint(5, 90), 60)) for _ in range(500)]
+    index = decontaminate.ItemIndex(list(range(500)), items)
+    for own in index.prints[:50]:
+        for flips in (0, 20, 39, 45):
+            bits = np.unpackbits(own.view(np.uint8))
+            bits[rng.sample(range(128), flips)] ^= 1
+            changed = np.packbits(bits).view(np.uint16)
+            differ = np.bitwise_count(index.prints ^ changed).sum(axis=1)
+            assert index.within_radius(changed) == np.flatnonzero(differ <= 39).tolist()
+
+
 def test_leaks_of_a_benchmark_in_parts(spark, monkeypatch):
     rng = random.Random(14)
     items = [words(rng, 20, 10**6) for _ in range(40)]
