@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = language.held_out("doc_id", 5, 0)
     samples = language.language_samples(documents.where(~held_out))
     found = language.identify_language(documents.select("doc_id", "text"), samples)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def archived_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

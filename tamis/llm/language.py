@@ -20,10 +20,13 @@ UNDETERMINED = "und"
 # Text is compressed in pieces of this many bytes, so a long text keeps meeting the dictionary
 # instead of its own earlier lines.
 PIECE = 2048
-# Shorter text is repeated to this many bytes. Few bytes are stored as they are, whatever the
-# dictionary holds.
-LEAST = 128
+# Follows every piece. Without something that compresses well, a few bytes are stored as they are,
+# whatever the dictionary holds.
+TAIL = b"\n" * 128
 LEVEL = 6
+# Rejects a text that two languages suit equally well, which gives 0.5. On held-out documents that
+# is one in a thousand, most of them of one or two words.
+LEAST_CONFIDENCE = 0.51
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -59,7 +62,7 @@ class LanguageModel:
     """One compressor per language."""
 
     def __init__(self, samples: dict[str, bytes]):
-        self.names = sorted(k for k, v in samples.items() if len(v) >= 8)
+        self.names = sorted(samples)
         self.packers = []
         for name in self.names:
             words = zstandard.ZstdCompressionDict(
@@ -69,11 +72,9 @@ class LanguageModel:
                 level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False))
 
     def sizes(self, text: str) -> np.ndarray:
-        """Compressed bytes of the text, repeated if short, under each language's dictionary."""
+        """Compressed bytes of the text under each language's dictionary."""
         raw = text.lower().encode("utf-8", "surrogatepass")
-        if len(raw) < LEAST:
-            raw = (raw + b"\n") * -(-LEAST // (len(raw) + 1))
-        pieces = [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
+        pieces = [raw[i:i + PIECE] + TAIL for i in range(0, len(raw), PIECE)]
         return np.array([sum(len(p.compress(x)) for x in pieces) for p in self.packers])
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -87,7 +88,7 @@ class LanguageModel:
 
 
 def identify_language(documents: DataFrame, samples: dict[str, bytes], text: str = "text",
-                      min_score: float = 0.0) -> DataFrame:
+                      min_score: float = LEAST_CONFIDENCE) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` to ``documents``.
 
     ``lang_pred`` is ``und`` with score 0 where the text is NULL or has no letter. A row is

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -145,6 +146,26 @@ def test_language_samples_hold_more_than_common_headers(spark):
     assert sum(f"body{i} " in sample for i in range(50)) > 25
 
 
+def test_texts_that_suit_two_languages_are_rejected(spark):
+    samples = {"aa": b"one two three four", "bb": b"one two three four", "cc": b"quend yazzip wuxor"}
+    df = documents(spark, ["three", "quend yazzip", "three " * 50_000, "yazzip wuxor " * 50_000])
+    rows = {r.doc_id: r for r in language.identify_language(df, samples).collect()}
+    assert [rows[i].accepted for i in range(4)] == [False, True, False, True]
+    assert rows[0].score <= 0.5 and (rows[1].lang_pred, rows[3].lang_pred) == ("cc", "cc")
+
+
+def test_sizes_equal_those_of_the_plain_compressor():
+    sample = b"the quick brown fox jumps over the lazy dog"
+    text = "The lazy fox. " * 400
+    raw = text.lower().encode()
+    plain = zstandard.ZstdCompressor(
+        level=language.LEVEL, write_content_size=False, write_dict_id=False,
+        dict_data=zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    packed = [plain.compress(raw[i:i + language.PIECE] + language.TAIL)
+              for i in range(0, len(raw), language.PIECE)]
+    assert language.LanguageModel({"en": sample}).sizes(text) == [sum(map(len, packed))]
+
+
 def test_languages_without_labels(spark):
     df = documents(spark, ["some text"])
     assert language.language_samples(df) == {}
