@@ -14,9 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans import (
-    aviation, census, crime, extracts, misspellings, record_keys, retail, rotations,
+    aviation, census, crime, customers, drift, extracts, misspellings, record_keys, retail, rotations,
+    subgroups,
 )
 from tamis.streaming.flight_audit import flights_audit_histogram_stream, flights_audit_stream
+from tamis.streaming.flight_corrections import flights_corrections_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,6 +67,12 @@ JOBS: dict[str, Job] = {
     "fl_busiest_moment": rotations.fl_busiest_moment,
     "fl_fewest_legs": rotations.fl_fewest_legs,
     "flights_audit_histogram_stream": flights_audit_histogram_stream,
+    "rt_returns_matched": customers.rt_returns_matched,
+    "rt_cohort_retention": customers.rt_cohort_retention,
+    "rt_purchase_sequences": customers.rt_purchase_sequences,
+    "ce_income_subgroups": subgroups.ce_income_subgroups,
+    "extracts_monthly_drift": drift.extracts_monthly_drift,
+    "flights_corrections_stream": flights_corrections_stream,
     "crime_report": crime.crime_report,
     **{name: getattr(crime, name) for name in crime.RANKED_MEASURES},
     **{name: getattr(crime, name) for name in crime.CORRELATED_PAIRS},

@@ -201,25 +201,28 @@ FLIGHT_INT_COLUMNS = ["year", "month", "day", "dep_delay", "arr_delay", "air_tim
                       "distance", "hour", "minute"]
 
 
-def repair_flights(raw: DataFrame) -> DataFrame:
-    """Cast flight text, fill clock parts and delays, wrap hour 24, build ``dep_datetime``."""
+def typed_flights(raw: DataFrame) -> DataFrame:
+    """Cast flight text, fill clock parts, wrap hour 24, build ``dep_datetime``."""
     typed = raw.withColumns({c: integer_or_null(c) for c in FLIGHT_INT_COLUMNS})
     hour0 = F.coalesce(F.col("hour"), F.lit(0))
     hour = F.when(hour0 == 24, F.lit(0)).otherwise(hour0)
     minute = F.coalesce(F.col("minute"), F.lit(0))
-    filled = typed.withColumns({"hour": hour, "minute": minute})
-    dep_datetime = F.try_make_timestamp_ntz(
-        F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.col("minute"), F.lit(0))
+    return typed.withColumns({"hour": hour, "minute": minute}).withColumn(
+        "dep_datetime", F.try_make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0)))
+
+
+def repair_flights(raw: DataFrame) -> DataFrame:
+    """Typed flights with delays and departure clocks filled in, without the parts of their date."""
     dep_time = F.when(is_na("dep_time"), clock_text(F.col("hour"), F.col("minute"))).otherwise(
         F.col("dep_time"))
-    return filled.select(
+    return typed_flights(raw).select(
         "day",
         dep_time.alias("dep_time"),
         F.coalesce(F.col("dep_delay"), F.lit(0)).alias("dep_delay"),
         "arr_time",
         F.coalesce(F.col("arr_delay"), F.lit(0)).alias("arr_delay"),
         "carrier", "tailnum", "flight", "origin", "dest", "air_time", "distance",
-        dep_datetime.alias("dep_datetime"),
+        "dep_datetime",
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from tamis.plans import aviation_sql as av
 from tamis.plans import census_sql as ce
 from tamis.plans import crime_sql as cr
+from tamis.plans import customers_sql as cu
 from tamis.plans import extracts_sql as ex
 from tamis.plans import misspellings_sql as mi
 from tamis.plans import retail_sql as rt
@@ -87,6 +88,8 @@ def oracle_queries() -> dict[str, str]:
         "rt_country_revenue_by_month": rt.COUNTRY_REVENUE_BY_MONTH_SQL,
         "rt_customer_rfm": rt.CUSTOMER_SCORES_SQL,
         "rt_bought_together": rt.BOUGHT_TOGETHER_SQL,
+        "rt_returns_matched": cu.MATCHED_RETURNS_SQL,
+        "rt_cohort_retention": cu.COHORT_RETENTION_SQL,
         "extracts_dedup": ex.REPEATED_ROWS_SQL,
         "flights_broken_keys": ex.BROKEN_KEYS_SQL,
         "names_misspelt": mi.MISSPELT_NAMES_SQL,

@@ -47,7 +47,8 @@ def audit_flight_stream(spark: SparkSession, source: str, table: str, checkpoint
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(table)
+    nothing = apply_rules(spark.createDataFrame([], FLIGHTS_SCHEMA), flight_rules())
+    return spark.read.schema(nothing.schema).parquet(table)
 
 
 def count_flight_flags(spark: SparkSession, source: str, counts: str, checkpoint: str,
@@ -66,10 +67,12 @@ def count_flight_flags(spark: SparkSession, source: str, counts: str, checkpoint
     def store(batch: DataFrame, number: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch={number}")
 
+    nothing = spark.createDataFrame([], histogram.schema)
+    nothing.write.mode("ignore").parquet(f"{counts}/batch=-1")  # so that there is a table to read
     query = (histogram.writeStream.outputMode("complete").foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = spark.read.parquet(counts)
+    stored = spark.read.schema(histogram.schema).parquet(counts)
     return stored.where(F.col("batch") == stored.agg(F.max("batch")).first()[0]).drop("batch")
 
 

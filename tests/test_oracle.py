@@ -14,7 +14,7 @@ from tests.conftest import odd_dir, scale_dir
 
 SPARK_TO_DUCK = {
     "string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE",
-    "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP",
+    "boolean": "BOOLEAN", "date": "DATE", "timestamp_ntz": "TIMESTAMP",
 }
 
 

@@ -23,7 +23,7 @@ def test_no_python_or_cartesian_in_any_query(spark):
     skip = {"aviation_audit", "aviation_transform", "stage_tables_roundtrip", "aviation_report",
             "retail_report", "crime_report", "flights_audit_stream", "retail_clean",
             "census_clean", "retail_quarantine", "extracts_dedup", "flights_audit_histogram_stream",
-            "column_profile_approx", "ce_income_classifier", "extracts_smallest_keys",
+            "column_profile_approx", "ce_income_classifier", "extracts_smallest_keys", "flights_corrections_stream",
             "extracts_csv_load"}  # the last reads CSV extracts, not these tables
     for name, job in JOBS.items():
         if name in skip:

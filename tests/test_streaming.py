@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tamis.functions.rules import apply_rules
 from tamis.plans.aviation_rules import flight_rules
 from tamis.streaming.flight_audit import audit_flight_stream, count_flight_flags, exact_glob
+from tamis.streaming.flight_corrections import correct_flights
 from tamis.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from tests.test_rules import GOOD_FLIGHT
 
@@ -97,3 +101,43 @@ def test_default_output_folder_outlives_a_session(spark):
     of_this_session = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[1]
     assert "/tamis/job/in-" in path and of_this_session not in path
     assert run_path(spark, "job") != run_path(spark, "job")
+
+
+def test_streams_before_any_file_has_arrived(spark, scratch):
+    os.mkdir(f"{scratch}/landing")
+    for name, run in (("audit", audit_flight_stream), ("counts", count_flight_flags),
+                      ("current", correct_flights)):
+        places = f"{scratch}/landing", f"{scratch}/{name}", f"{scratch}/{name}_progress"
+        assert run(spark, *places).count() == 0
+    _batch(spark, f"{scratch}/landing", [GOOD_FLIGHT])
+    assert correct_flights(spark, *places).count() == 1
+
+
+def test_corrections_replace_flights_however_late_they_arrive(spark, scratch):
+    def file(name, rows):
+        table = pa.Table.from_pylist([{c: r.get(c) for c in FLIGHT_COLUMNS} for r in rows],
+                                     pa.schema([(c, pa.string()) for c in FLIGHT_COLUMNS]))
+        pq.write_table(table, f"{scratch}/landing/{name}.parquet")
+
+    def current():
+        found = correct_flights(spark, f"{scratch}/landing", f"{scratch}/table",
+                                f"{scratch}/checkpoint", max_files_per_trigger=1)
+        assert found.columns == FLIGHT_COLUMNS
+        return sorted((r.flight or "-", r.month, r.dep_delay or "-") for r in found.collect())
+
+    def flight(number, delay, month="5"):
+        return dict(GOOD_FLIGHT, flight=number, dep_delay=delay, month=month)
+    os.mkdir(f"{scratch}/landing")
+    file("a", [flight("1", "10"), flight("1", "20"), flight("2", "1"), flight("NA", "3")])
+    file("b", [flight("2", None), flight("NA", "3"), flight(None, "4"), flight("1", "9", "05")])
+    expected = [("-", "5", "4"), ("1", "05", "9"), ("1", "5", "20"), ("2", "5", "-"),
+                ("NA", "5", "3"), ("NA", "5", "3")]
+    assert current() == expected == current()
+    file("c", [flight("1", "NA")])
+    expected[2] = ("1", "5", "NA")
+    assert current() == expected
+    # A stop after the last batch was stored, but before that was recorded.
+    last = max(int(n) for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{scratch}/checkpoint/commits/{name}")
+    assert current() == expected
