@@ -13,11 +13,15 @@ from tamis.llm import decontaminate, language, line_dedup, mixing, ngram_join
 from tamis.session import stage
 from tamis.sources.tables import table_path
 
+# A text of one or two clean words may suit two languages equally well, which gives 0.5. It is kept;
+# more doubt rejects it.
+LEAST_CONFIDENCE = 0.4
+
 
 def identify_language(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Drop documents in no recognisable language; fill in the language where it is missing."""
     samples = language.language_samples(documents)
-    found = language.identify_language(documents, samples)
+    found = language.identify_language(documents, samples, min_score=LEAST_CONFIDENCE)
     return found.where("accepted").withColumn("lang", F.coalesce("lang", "lang_pred")).select(
         documents.columns)
 
