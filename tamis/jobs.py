@@ -1,21 +1,22 @@
 """Catalog of the jobs by name, and a command line to run one.
 
-    python -m tamis.jobs NAME ROOT [--out PATH] [--show N]
+    python -m tamis.jobs NAME ROOT [--out PATH] [--store FOLDER] [--show N]
 
 runs job NAME over the raw tables in ROOT and writes its result as Parquet to PATH (or shows
-the first N rows).
+the first N rows). Jobs that store tables of their own put them into FOLDER.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans import (
-    aviation, census, crime, customers, drift, extracts, misspellings, record_keys, retail, rotations,
-    subgroups,
+    aviation, census, crime, customers, delays, dependencies, drift, extracts, misspellings, record_keys,
+    report, retail, rotations, subgroups,
 )
 from tamis.streaming.flight_audit import flights_audit_histogram_stream, flights_audit_stream
 from tamis.streaming.flight_corrections import flights_corrections_stream
@@ -58,14 +59,17 @@ JOBS: dict[str, Job] = {
     "rt_bought_together": retail.rt_bought_together,
     "retail_quarantine": retail.retail_quarantine,
     "extracts_csv_load": extracts.load_csv_extracts,
+    "extracts_report": report.report_from_csv,
     "extracts_dedup": extracts.extracts_dedup,
     "flights_broken_keys": extracts.flights_broken_keys,
     "extracts_smallest_keys": record_keys.extracts_smallest_keys,
+    "extracts_column_dependencies": dependencies.extracts_column_dependencies,
     "names_misspelt": misspellings.names_misspelt,
     "fl_rotation_breaks": rotations.fl_rotation_breaks,
     "fl_delay_passed_on": rotations.fl_delay_passed_on,
     "fl_busiest_moment": rotations.fl_busiest_moment,
     "fl_fewest_legs": rotations.fl_fewest_legs,
+    "fl_arrival_delay_model": delays.fl_arrival_delay_model,
     "flights_audit_histogram_stream": flights_audit_histogram_stream,
     "rt_returns_matched": customers.rt_returns_matched,
     "rt_cohort_retention": customers.rt_cohort_retention,
@@ -91,10 +95,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("name", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding the raw tables as NAME.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this new path")
+    parser.add_argument("--store", help="folder for the tables that the job itself stores")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
+    place = {"out": args.store} if args.store else {}
+    if place and "out" not in inspect.signature(JOBS[args.name]).parameters:
+        parser.error(f"{args.name} stores no tables")
     spark = SparkSession.builder.appName(f"tamis-{args.name}").getOrCreate()
-    result = JOBS[args.name](spark, args.root)
+    result = JOBS[args.name](spark, args.root, **place)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -200,10 +200,10 @@ def flight_star_view(spark: SparkSession, root: str) -> DataFrame:
     return flight_star(spark, root, processed_flights(spark, root))
 
 
-def flag_star(spark: SparkSession, root: str) -> DataFrame:
-    """Audited flights joined to audited airports and planes, the 34 flags only."""
-    return reports.flag_star(audited(spark, root, "flights"), audited(spark, root, "airports"),
-                             audited(spark, root, "planes"))
+def flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each of the 34 flags is set when flights are joined to airports and planes."""
+    return reports.flag_counts(audited(spark, root, "flights"), audited(spark, root, "airports"),
+                               audited(spark, root, "planes"))
 
 
 def _on_star(report, air_time: bool = False):
@@ -289,23 +289,23 @@ BUSINESS_REPORTS = {
 
 
 def aviation_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quality_matrix(flag_star(spark, root))
+    return reports.quality_matrix(flag_counts(spark, root))
 
 
 def qr_family_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quality_family_counts(flag_star(spark, root))
+    return flag_counts(spark, root)
 
 
 def qr_most_missing(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_flagged(flag_star(spark, root), "M")
+    return reports.most_flagged(flag_counts(spark, root), "M")
 
 
 def qr_most_format(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_flagged(flag_star(spark, root), "F")
+    return reports.most_flagged(flag_counts(spark, root), "F")
 
 
 def qr_most_interval(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_flagged(flag_star(spark, root), "I")
+    return reports.most_flagged(flag_counts(spark, root), "I")
 
 
 # Flight flags shown next to the raw value they judged.
@@ -357,15 +357,13 @@ def column_profile_approx(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- whole report stage
 
 
-def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the report stage end to end and write every answer.
+def aviation_answers(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the stage tables and what the questions read of them; return each answer by name.
 
-    Writes the six stage tables, reads them back, builds the flag star and the flight star
-    (persisted, so every question reads the joined table instead of re-joining), answers each
-    quality and business question into ``out/answers/NAME``, and returns (report, rows).
+    The questions share two tables: the counts of all flags, and the flight star with only the
+    columns that some question reads.
     """
-    out = out or run_path(spark, "aviation_report")
-    # The audited and processed stages do not depend on each other, nor do the two views:
+    # The audited and processed stages do not depend on each other, nor do the two shared tables:
     # each pair is written by two concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         audited_job = pool.submit(write_audited, spark, root, out)
@@ -373,23 +371,27 @@ def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> D
         audited_paths, processed_paths = audited_job.result(), processed_job.result()
     a = {t: spark.read.parquet(p) for t, p in audited_paths.items()}
     p = {t: spark.read.parquet(q) for t, q in processed_paths.items()}
+    star = reports.star(p["flights"], p["airports"], p["planes"]).select(*reports.REPORT_COLUMNS)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        flags_job = pool.submit(write_parquet,
-                                reports.flag_star(a["flights"], a["airports"], a["planes"]),
-                                f"{out}/views/flag_star")
-        star_job = pool.submit(write_parquet,
-                               reports.star(p["flights"], p["airports"], p["planes"]),
-                               f"{out}/views/flight_star")
-        flags, star_path = flags_job.result(), star_job.result()
-    flag_view = spark.read.parquet(flags)
-    star_view = spark.read.parquet(star_path)
-    answers = {
-        "aviation_quality_report": reports.quality_matrix(flag_view),
-        "qr_family_counts": reports.quality_family_counts(flag_view),
-        "qr_most_missing": reports.most_flagged(flag_view, "M"),
-        "qr_most_format": reports.most_flagged(flag_view, "F"),
-        "qr_most_interval": reports.most_flagged(flag_view, "I"),
-    }
-    answers.update({name: fn(star_view) for name, fn in BUSINESS_REPORTS.items()})
-    return write_answers(spark, answers, f"{out}/answers")
+        counts_job = pool.submit(write_parquet,
+                                 reports.flag_counts(a["flights"], a["airports"], a["planes"]),
+                                 f"{out}/views/flag_counts")
+        star_job = pool.submit(write_parquet, star, f"{out}/views/flight_star")
+        counts = spark.read.parquet(counts_job.result())
+        star_view = spark.read.parquet(star_job.result())
+    return {
+        "aviation_quality_report": reports.quality_matrix(counts),
+        "qr_family_counts": counts,
+        "qr_most_missing": reports.most_flagged(counts, "M"),
+        "qr_most_format": reports.most_flagged(counts, "F"),
+        "qr_most_interval": reports.most_flagged(counts, "I"),
+    } | {name: report(star_view) for name, report in BUSINESS_REPORTS.items()}
 
+
+def aviation_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the report stage end to end and write every answer into ``out/answers/NAME``.
+
+    Returns (report, rows).
+    """
+    out = out or run_path(spark, "aviation_report")
+    return write_answers(spark, aviation_answers(spark, root, out), f"{out}/answers")

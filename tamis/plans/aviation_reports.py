@@ -13,10 +13,14 @@ report reads, so a fact-only measure still ships only the join keys of the dimen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.operators.flags import arg_max, family_counts, issue_matrix
+from tamis.operators.flags import REPORTED_FAMILIES, arg_max
 from tamis.operators.joins import Role, star_join
 from tamis.operators.rank import asc, desc, sort_by, top_rows
 from tamis.plans import aviation_rules
@@ -36,7 +40,15 @@ def star(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFram
     ])
 
 
-# Star columns the reports read, by meaning.
+# The columns of the star that the business reports read.
+REPORT_COLUMNS = (
+    "faa_airports_origin", "alt_airports_origin", "faa_airports_dest", "alt_airports_dest",
+    "region_airports_dest", "dep_datetime_flights", "dep_delay_flights", "arr_delay_flights",
+    "air_time_flights", "distance_flights", "haul_duration_flights", "dep_season_flights",
+    "dep_delay_category_flights", "model_planes", "engines_planes", "seats_planes",
+)
+
+# Star columns by meaning.
 
 
 def _origin() -> Column:
@@ -259,15 +271,6 @@ def delay_quantiles_by_region(s: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- quality over the star
 
 
-def flag_star(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
-    """Audited flights joined to audited airports (twice) and planes, flags only.
-
-    Keeps the 34 flag columns, named ``qa_RULE_ROLE``.
-    """
-    s = star(flights, airports, planes)
-    return s.select([c for c in s.columns if c.startswith("qa_")])
-
-
 def star_flag_columns() -> list[str]:
     return ([f"{f}{FACT_SUFFIX}" for f in aviation_rules.flags_of("flights")]
             + [f"{f}{ORIGIN_SUFFIX}" for f in aviation_rules.flags_of("airports")]
@@ -275,18 +278,52 @@ def star_flag_columns() -> list[str]:
             + [f"{f}{PLANE_SUFFIX}" for f in aviation_rules.flags_of("planes")])
 
 
-def quality_matrix(flag_view: DataFrame) -> DataFrame:
-    """Issue matrix: one row per flag column, counts per family F, I, M, S and T."""
-    return issue_matrix(flag_view, star_flag_columns())
-
-
-def quality_family_counts(flag_view: DataFrame) -> DataFrame:
-    return family_counts(quality_matrix(flag_view))
+def _flag_families(rows: DataFrame, flags: list[str], suffix: str) -> DataFrame:
+    """(Var, family, n) for every flag that is set in ``rows``, which stand for ``n`` rows each."""
+    each = F.inline(F.array(*[F.struct(F.lit(f"{f}{suffix}").alias("Var"),
+                                       F.substring(f, 1, 1).alias("family")) for f in flags]))
+    return rows.select(each, "n").where(F.col("family").isin(*REPORTED_FAMILIES))
 
 
-def most_flagged(flag_view: DataFrame, family: str) -> DataFrame:
-    """The flag column with the greatest count of ``family``; ties to the greatest name.
+def flag_counts(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
+    """How often each flag has a code of each family in the flight star, as (Var, family, n).
 
-    Counts only that family: 34 conditional counts in one scan, not the whole matrix.
+    The star of the audited tables is counted without building it. A flight stands in it once for
+    every combination of its matches, so flights are summed up by their flags, by airport and by
+    aircraft, each weighted with the number of its other matches. Only such sums meet the flags of
+    airports and aircraft. Flags that are never set have no row.
     """
-    return arg_max(issue_matrix(flag_view, star_flag_columns(), [family]), "Var", family)
+    roles = {"origin": (airports, "faa", "airports", ORIGIN_SUFFIX),
+             "dest": (airports, "faa", "airports", DEST_SUFFIX),
+             "tailnum": (planes, "tailnum", "planes", PLANE_SUFFIX)}
+    legs = flights
+    for key, (dim, dim_key, _, _) in roles.items():
+        matches = dim.groupBy(F.col(dim_key).alias(key)).agg(F.count("*").alias(f"{key}_matches"))
+        legs = legs.join(matches, key, "left")
+
+    def stands_for(*keys: str) -> Column:
+        return F.sum(reduce(mul, [F.coalesce(f"{k}_matches", F.lit(1)) for k in keys])).alias("n")
+
+    flags = aviation_rules.flags_of("flights")
+    parts = [_flag_families(legs.groupBy(*flags).agg(stands_for(*roles)), flags, FACT_SUFFIX)]
+    for key, (dim, dim_key, table, suffix) in roles.items():
+        used = legs.groupBy(key).agg(stands_for(*[k for k in roles if k != key]))
+        flags = aviation_rules.flags_of(table)
+        there = dim.select(F.col(dim_key).alias(key), *flags)
+        parts.append(_flag_families(used.join(there, key), flags, suffix))
+    return reduce(DataFrame.unionByName, parts).groupBy("Var", "family").agg(F.sum("n").alias("n"))
+
+
+def quality_matrix(counts: DataFrame, families: Sequence[str] = REPORTED_FAMILIES) -> DataFrame:
+    """Issue matrix of ``flag_counts``: one row per flag column with its count per family, or 0."""
+    none = counts.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(flag).alias("Var"), F.lit("").alias("family"), F.lit(0).cast("bigint").alias("n"))
+        for flag in star_flag_columns()])))
+    return counts.unionByName(none).groupBy("Var").agg(*[
+        F.sum(F.when(F.col("family") == family, F.col("n")).otherwise(0)).alias(family)
+        for family in families])
+
+
+def most_flagged(counts: DataFrame, family: str) -> DataFrame:
+    """The flag column with the greatest count of ``family``; ties to the greatest name."""
+    return arg_max(quality_matrix(counts, [family]), "Var", family)

@@ -209,15 +209,20 @@ def communities_flag_counts(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("flag_column", "code").agg(F.count("*").alias("n")))
 
 
+def crime_answers(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the cleaned communities; return the answer to each question by name."""
+    path = write_parquet(cleaned(spark, root), f"{out}/cleaned")
+    table = spark.read.parquet(path)
+    answers = {name: rank_by_max(table, m) for name, m in RANKED_MEASURES.items()}
+    answers.update({name: correlation(table, x, y) for name, (x, y) in CORRELATED_PAIRS.items()})
+    answers["cr_largest_share_column"] = largest_share_column(table)
+    return answers
+
+
 def crime_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole communities job: clean once, persist, rank, correlate and label.
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
     out = out or run_path(spark, "crime_report")
-    path = write_parquet(cleaned(spark, root), f"{out}/cleaned")
-    table = spark.read.parquet(path)
-    answers = {name: rank_by_max(table, m) for name, m in RANKED_MEASURES.items()}
-    answers.update({name: correlation(table, x, y) for name, (x, y) in CORRELATED_PAIRS.items()})
-    answers["cr_largest_share_column"] = largest_share_column(table)
-    return write_answers(spark, answers, f"{out}/answers")
+    return write_answers(spark, crime_answers(spark, root, out), f"{out}/answers")

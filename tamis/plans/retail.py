@@ -272,12 +272,16 @@ def retail_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(write_parquet(lines.where(bad), f"{out}/rejected"))
 
 
+def retail_answers(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the cleaned lines; return the answer to each question by name."""
+    lines = retail_clean(spark, root, f"{out}/cleaned")
+    return {name: question(lines) for name, question in QUESTIONS.items()}
+
+
 def retail_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole retail job: clean once, persist, answer all thirteen questions.
 
     Each answer is written to ``out/answers/NAME``; returns (report, rows).
     """
     out = out or run_path(spark, "retail_report")
-    lines = retail_clean(spark, root, f"{out}/cleaned")
-    answers = {name: question(lines) for name, question in QUESTIONS.items()}
-    return write_answers(spark, answers, f"{out}/answers")
+    return write_answers(spark, retail_answers(spark, root, out), f"{out}/answers")

@@ -24,7 +24,8 @@ def test_no_python_or_cartesian_in_any_query(spark):
             "retail_report", "crime_report", "flights_audit_stream", "retail_clean",
             "census_clean", "retail_quarantine", "extracts_dedup", "flights_audit_histogram_stream",
             "column_profile_approx", "ce_income_classifier", "extracts_smallest_keys", "flights_corrections_stream",
-            "extracts_csv_load"}  # the last reads CSV extracts, not these tables
+            "extracts_column_dependencies",
+            "extracts_csv_load", "extracts_report"}  # the last two read CSV extracts, not these tables
     for name, job in JOBS.items():
         if name in skip:
             continue
