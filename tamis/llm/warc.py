@@ -103,15 +103,27 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def parse_page(headers: dict[str, str], block: bytes) -> tuple:
-    """A row of ``RECORD``; ``intact`` tells whether the digests match what was read."""
-    http, _, payload = block.partition(b"\r\n\r\n")
+    """A row of ``RECORD``; ``intact`` tells whether the digests match what was read.
+
+    Archives of other writers may lack page numbers, digests or the length of a page. What a record
+    does not say is NULL where it can't be told from the payload, and doesn't count as damage.
+    """
+    http, payload = b"", block
+    if headers.get("content-type", "application/http").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     revisit = headers["warc-type"] == "revisit"
-    said = headers["warc-payload-digest"].removeprefix("sha1:")
-    size = int(re.search(rb"(?im)^content-length: *(\d+)", http)[1])
-    intact = headers["warc-block-digest"] == f"sha1:{digest(block)}" and (
-        revisit or (said == digest(payload) and size == len(payload)))
-    refers = headers.get("refers-to-page-id")
-    return (int(headers["page-id"]), headers["warc-target-uri"], headers["warc-type"],
+    length = re.search(rb"(?im)^content-length: *(\d+)", http)
+    size = int(length[1]) if length else None if revisit else len(payload)
+    said = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    whole = headers.get("warc-block-digest", "")
+    intact = not whole.startswith("sha1:") or whole == f"sha1:{digest(block)}"
+    if not revisit:
+        found = digest(payload)
+        said = said or found
+        # Digests of other kinds name their kind and can't be compared.
+        intact = intact and size == len(payload) and (":" in said or said == found)
+    page, refers = headers.get("page-id"), headers.get("refers-to-page-id")
+    return (int(page) if page else None, headers.get("warc-target-uri"), headers["warc-type"],
             int(refers) if refers else None, size, said, None if revisit else payload, intact)
 
 
@@ -172,7 +184,12 @@ def write_archives(pages: DataFrame, out: str, key: str = "page_id", url: str =
 
 
 def read_archives(files: DataFrame, out: str) -> DataFrame:
-    """The records of the archives whose paths ``files`` lists, as rows of ``RECORD``."""
+    """The pages in the archives whose paths ``files`` lists, as rows of ``RECORD``.
+
+    Records that hold no page, such as requests and notes on the crawl, are left out.
+    """
+    whole_numbers = dict.fromkeys(["page_id", "refers_to", "payload_bytes"], "Int64")
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, _ = fs.FileSystem.from_uri(out)
         names = [c.split()[0] for c in RECORD.split(", ")]
@@ -181,13 +198,15 @@ def read_archives(files: DataFrame, out: str) -> DataFrame:
                 rows, size = [], 0
                 with system.open_input_stream(path, compression=None) as file:
                     for headers, block in read_records(file):
+                        if headers.get("warc-type") not in ("response", "revisit"):
+                            continue
                         rows.append(parse_page(headers, block))
                         size += len(block)
                         if size > 8 << 20 or len(rows) >= 5000:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=names).astype(whole_numbers)
                             rows, size = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=names).astype(whole_numbers)
 
     # A stated number of partitions, as Spark would merge these few small rows into one task.
     tasks = min(files.count(), 8 * files.sparkSession.sparkContext.defaultParallelism)

@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import random
@@ -256,3 +257,26 @@ def test_mixture_of_odd_documents(spark):
     assert sorted(r.doc_id for r in mixing.mix_sources(df).collect()) == [0, 1, 2]
     assert mixing.mix_sources(df.where("doc_id > 5")).count() == 0
 
+
+def test_warc_reads_archives_of_other_writers(spark, scratch):
+    # Made-up records with only the headers that every WARC record must have.
+    def record(kind, block, **more):
+        headers = {"WARC-Type": kind, "Content-Length": len(block), **more}
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in headers.items())
+        return gzip.compress(f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\n\r\n<p>hello"
+    path = f"{scratch}/other.warc.gz"
+    with open(path, "wb") as file:
+        file.write(record("warcinfo", b"software: other\r\n")
+                   + record("response", page, WARC_Target_URI="http://a.example/")
+                   + record("request", b"GET / HTTP/1.1\r\n\r\n")
+                   + record("response", page, WARC_Payload_Digest="sha1:WRONG")
+                   + record("response", page, WARC_Payload_Digest="md5:00")
+                   + record("revisit", b"HTTP/1.1 200 OK\r\n\r\n"))
+    files = spark.createDataFrame([(path,)], "path string")
+    rows = warc.read_archives(files, f"file://{scratch}").collect()
+    hello = warc.digest(b"<p>hello")
+    assert [(r.page_id, r.url, r.record_type, r.payload_bytes, r.payload_digest, r.intact) for r in rows] == [
+        (None, "http://a.example/", "response", 8, hello, True), (None, None, "response", 8, "WRONG", False),
+        (None, None, "response", 8, "md5:00", True), (None, None, "revisit", None, None, True)]
