@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from tamis.plans import record_keys
 from tamis.plans.misspellings import likely_misspelt
 
@@ -28,6 +30,25 @@ def test_smallest_keys_equal_brute_force(spark, monkeypatch):
     assert sorted(record_keys.smallest_keys(table)) == sorted(brute_keys(rows, columns))
 
 
+def test_only_sets_that_hold_inside_every_task_are_tested_across_the_table(spark, monkeypatch):
+    monkeypatch.setattr(record_keys, "SAMPLE_ROWS", 2)
+    tested, search = [], record_keys._agreeing_anywhere
+    monkeypatch.setattr(record_keys, "_agreeing_anywhere",
+                        lambda rows, sets, *more: tested.extend(sets) or search(rows, sets, *more))
+    rows = [(i % 7, i // 7 % 7, i // 49, i % 5, i % 3) for i in range(343)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    found = record_keys.smallest_keys(table)
+    assert sorted(found) == sorted(brute_keys(rows, table.columns))
+    assert set(tested) == {sum(1 << table.columns.index(c) for c in key) for key in found}
+
+
+def test_agreeing_rows_of_different_tasks_are_found(spark):
+    cells = [[i, i % 50, 7, i // 50] for i in range(100)]
+    rows = spark.createDataFrame([(c,) for c in cells], "cells array<long>").repartitionByRange(
+        2, F.col("cells")[0])
+    assert record_keys._agreeing_anywhere(rows, [0b0001, 0b0110, 0b1010], 4, 100, 1) == {0b0110: 0b1001}
+
+
 def test_keys_of_few_rows(spark):
     one = spark.createDataFrame([("x", None), ("x", None)], "a string, b string")
     assert record_keys.smallest_keys(one) == [["a"], ["b"]]
