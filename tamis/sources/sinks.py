@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Answers written at the same time by ``write_answers``. Each is its own Spark job; running a
@@ -69,17 +70,39 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return _differences(left, right).agg(_are_equal().alias("same"))
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two hashes of a row that together tell different rows apart, also by where they are NULL."""
+    cells = [F.col(f"`{c}`") for c in columns]
+    missing = [c.isNull() for c in cells]
+    return [F.xxhash64(*cells, *missing), F.xxhash64(F.lit(1), *missing, *cells)]
+
+
+def _digest(df: DataFrame) -> list[Column]:
+    """The number of rows, and sums of their hashes that don't depend on the order of the rows.
+
+    Each hash is summed in two halves, which fit a bigint for over two billion rows.
+    """
+    halves = [half for h in row_hashes(df.columns)
+              for half in (F.shiftright(h, 32), h.bitwiseAND(0xFFFFFFFF))]
+    return [F.count("*").alias("rows"),
+            *[F.coalesce(F.sum(half), F.lit(0)).alias(f"sum{i}") for i, half in enumerate(halves)]]
+
+
 def roundtrip(spark: SparkSession, df: DataFrame, path: str,
               files: int | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, read it back and report ``rows`` read and ``same``."""
-    write_parquet(df, path, files)
+    """Write ``df`` to ``path``, read it back and report ``rows`` read and ``same``.
+
+    Rows are summed up while they are written and again from the files, so ``df`` is computed once and
+    no row is moved to be compared.
+    """
+    out = df.repartition(files) if files else df
+    written = Observation()
+    write_parquet(out.observe(written, *_digest(df)), path)
     back = spark.read.parquet(path)
     if not _same_schema(df, back):
         return back.agg(F.count("*").alias("rows")).withColumn("same", F.lit(False))
-    return _differences(df, back).agg(
-        F.count_if(F.col("side") == -1).cast("bigint").alias("rows"),
-        _are_equal().alias("same"),
-    )
+    same = [F.col(name) == F.lit(value) for name, value in written.get.items()]
+    return back.agg(*_digest(back)).select("rows", reduce(Column.__and__, same).alias("same"))
 
 
 def write_answers(spark: SparkSession, answers: Mapping[str, DataFrame], out: str,

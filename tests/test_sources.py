@@ -8,9 +8,11 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from tamis.plans import crime
-from tamis.sources.sinks import same_rows, write_flags_csv
+from tamis.sources import sinks
+from tamis.sources.sinks import roundtrip, same_rows, write_flags_csv, write_parquet
 from tamis.sources.tables import (
     INVOICE_LINES_SCHEMA,
     read_csv_text,
@@ -57,6 +59,25 @@ def test_same_rows_counts_repeats(spark):
     assert same_rows(a, b.limit(2)).collect()[0]["same"] is False
 
 
+def test_roundtrip_compares_the_rows_it_wrote(spark, scratch):
+    drawn = spark.range(50).select(F.expr("uuid()").alias("drawn at each reading"))
+    assert roundtrip(spark, drawn, f"{scratch}/once").collect() == [(50, True)]
+    assert roundtrip(spark, drawn.limit(0), f"{scratch}/none", files=1).collect() == [(0, True)]
+
+
+@pytest.mark.parametrize("stored", [
+    [(None, "x"), ("y", "y")], [("x", None)], [("x", None), ("y", "y"), ("y", "y")], [("x", None), ("y", "z")]])
+def test_roundtrip_notices_other_rows(spark, scratch, monkeypatch, stored):
+    rows = spark.createDataFrame([("x", None), ("y", "y")], "a string, b string")
+
+    def write_others(df, path, files=None):
+        write_parquet(df, f"{path}_asked", files)
+        return write_parquet(spark.createDataFrame(stored, df.schema), path)
+
+    monkeypatch.setattr(sinks, "write_parquet", write_others)
+    assert roundtrip(spark, rows, f"{scratch}/rows").collect() == [(len(stored), False)]
+
+
 def test_fixed_schema_rejects_drifted_types(spark, scratch):
     spark.createDataFrame([(1, 2)], "faa int, name int").write.parquet(
         f"{scratch}/airports.parquet")
