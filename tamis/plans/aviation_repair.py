@@ -12,6 +12,8 @@ avoids shuffling the whole table by a possibly hot key the way a window would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -211,8 +213,11 @@ def typed_flights(raw: DataFrame) -> DataFrame:
         "dep_datetime", F.try_make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0)))
 
 
-def repair_flights(raw: DataFrame) -> DataFrame:
-    """Typed flights with delays and departure clocks filled in, without the parts of their date."""
+def repair_flights(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed flights with delays and departure clocks filled in, without the parts of their date.
+
+    ``keep`` names further columns of ``raw`` to pass on.
+    """
     dep_time = F.when(is_na("dep_time"), clock_text(F.col("hour"), F.col("minute"))).otherwise(
         F.col("dep_time"))
     return typed_flights(raw).select(
@@ -222,7 +227,7 @@ def repair_flights(raw: DataFrame) -> DataFrame:
         "arr_time",
         F.coalesce(F.col("arr_delay"), F.lit(0)).alias("arr_delay"),
         "carrier", "tailnum", "flight", "origin", "dest", "air_time", "distance",
-        "dep_datetime",
+        "dep_datetime", *keep,
     )
 
 

@@ -10,6 +10,7 @@ from tamis.functions.parse import is_na
 from tamis.operators.history import so_far
 from tamis.plans.aviation_repair import repair_flights
 from tamis.session import stage
+from tamis.sources.sinks import row_hashes
 from tamis.sources.tables import read_table
 
 
@@ -72,9 +73,13 @@ def delay_passed_on(flights: DataFrame) -> DataFrame:
 def busiest_moment(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The most flights under way to each airport at once and when that was first so, from raw tables.
 
-    Takeoffs add one and landings take one away; the running sum is the number under way.
+    Takeoffs add one and landings take one away; the running sum is the number under way. Repeated rows
+    count once; two hashes stand for the columns that matter for nothing else.
     """
-    under_way = with_takeoff(repair_flights(flights.distinct())).where(F.col("landing").isNotNull())
+    hashed = flights.withColumns(dict(zip(("hash1", "hash2"), row_hashes(flights.columns))))
+    under_way = (with_takeoff(repair_flights(hashed, ["hash1", "hash2"]))
+                 .where(F.col("landing").isNotNull())
+                 .select("dest", "takeoff", "landing", "hash1", "hash2").distinct())
     known = airports.select("faa").where(F.col("faa").isNotNull()).distinct()
     changes = under_way.select(F.col("dest").alias("faa"), F.explode(F.array(
         F.struct(F.col("takeoff").alias("time"), F.lit(1).alias("change")),

@@ -77,6 +77,13 @@ def test_busiest_moment(spark):
     assert found == [("SEA", 2, at(1, 0, 10, month=2))]
 
 
+def test_busiest_moment_moves_no_whole_rows(spark):
+    flights = made(spark, [flight(1, "08:00", "N1", "PDX", "SEA")])
+    found = rotations.busiest_moment(flights, spark.createDataFrame([("SEA",)], "faa string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(dest#" in plan and "hashpartitioning(year#" not in plan
+
+
 def test_fewest_legs(spark):
     pairs = ["AB", "BC", "CD", "AC", "DA", "EE", "AX", "AB"]
     flights = made(spark, [flight(1, "08:00", "N1", *p) for p in pairs])
