@@ -54,10 +54,11 @@ def delay_passed_on(flights: DataFrame) -> DataFrame:
     """Late departures with the same aircraft's latest landing before, from repaired flights.
 
     Landings and late departures form one history, in which each departure takes the latest landing
-    up to its own time.
+    up to its own time. The history reads the flights several times, so their times are written first.
     """
-    timed = with_takeoff(flights.where(_known("tailnum")))
     columns = ["dep_datetime", "origin", "dest", "dep_delay"]
+    timed = stage(with_takeoff(flights.where(_known("tailnum"))).select(
+        "tailnum", *columns, "arr_delay", "takeoff", "landing"), "takeoffs")
     late = timed.where("dep_delay > 0").select(
         "tailnum", F.col("takeoff").alias("time"), F.struct(*columns).alias("flight"))
     landings = timed.where(F.col("landing").isNotNull()).select(

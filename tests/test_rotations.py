@@ -64,6 +64,14 @@ def test_delay_passed_on(spark):
     }
 
 
+def test_delay_passed_on_parses_flights_once(spark, scratch):
+    made(spark, [flight(1, "08:00", "N1", "PDX", "SEA", delay="5")]).write.parquet(f"{scratch}/flights")
+    raw = spark.read.parquet(f"{scratch}/flights")
+    found = rotations.delay_passed_on(repair_flights(raw))
+    assert found.count() == 1
+    assert not set(raw.inputFiles()) & set(found.inputFiles())
+
+
 def test_busiest_moment(spark):
     flights = made(spark, [
         flight(31, "23:30", "N1", "PDX", "SEA", air="90"),              # lands 1:00 in February
