@@ -9,11 +9,17 @@ from tamis.functions.parse import (
     trimmed_decimal_or_null,
 )
 from tamis.functions.rules import Rule, apply_rules, first_match, flag_columns
-from tamis.functions.text import add_minutes_to_clock, clock_text, contains_any, keyword_class
+from tamis.functions.text import (
+    clock_text,
+    contains_any,
+    keyword_class,
+    minutes_after_clock,
+    minutes_text,
+)
 
 __all__ = [
-    "Rule", "add_minutes_to_clock", "apply_rules", "clock_text", "comma_decimal",
+    "Rule", "apply_rules", "clock_text", "comma_decimal",
     "contains_any", "day_first_timestamp", "decimal_or_null", "first_match", "flag_columns",
-    "integer_or_null", "is_na", "keyword_class",
+    "integer_or_null", "is_na", "keyword_class", "minutes_after_clock", "minutes_text",
     "trimmed_decimal_or_null",
 ]

@@ -12,7 +12,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tamis.functions.parse import INTEGER_TEXT, col
+from tamis.functions.parse import col
+
+# Digits whose last two, the minutes, are below 60.
+CLOCK_DIGITS = r"^([0-9]*[0-5])?[0-9]\z"
 
 
 def contains_any(c: str | Column, keywords: Sequence[str]) -> Column:
@@ -42,16 +45,21 @@ def clock_text(hour: Column, minute: Column) -> Column:
 def clock_minutes(c: str | Column) -> Column:
     """Minutes after midnight of ``HMM``/``HHMM`` digit text; NULL for other text or minutes over 59."""
     c = col(c)
-    value = F.when(c.rlike(INTEGER_TEXT) & ~c.startswith("-") & ~c.startswith("+"),
-                   c.try_cast("int"))
-    minute = F.pmod(value, F.lit(100))
-    return F.when(minute < 60, F.floor(value / 100).cast("int") * 60 + minute)
+    value = c.try_cast("int")
+    return F.when(c.rlike(CLOCK_DIGITS), value - F.floor(value / 100).cast("int") * 40)
 
 
-def add_minutes_to_clock(clock: str | Column, minutes: Column) -> Column:
-    """Clock text plus a number of minutes, wrapped at 24 hours, as ``clock_text``.
+def minutes_after_clock(clock: str | Column, minutes: Column) -> Column:
+    """Minutes after midnight when ``minutes`` have passed since ``clock``, wrapped at 24 hours.
 
-    950 + 70 gives ``1100``; 2330 + 45 gives ``015``. NULL when either input is unusable.
+    NULL when either input is unusable. ``minutes_text`` writes the result as a clock; it reads it
+    several times, so the result should be a column by then.
     """
-    total = F.pmod(clock_minutes(clock) + minutes.cast("bigint"), F.lit(1440))
-    return clock_text(F.floor(total / 60).cast("int"), F.pmod(total, F.lit(60)))
+    return F.pmod(clock_minutes(clock) + minutes.cast("bigint"), F.lit(1440)).cast("int")
+
+
+def minutes_text(minutes: str | Column) -> Column:
+    """Minutes after midnight as ``clock_text``: 660 gives ``1100``, 15 gives ``015``."""
+    minutes = col(minutes)
+    return F.when(minutes.isNotNull(),
+                  F.format_string("%03d", minutes + F.floor(minutes / 60) * 40))

@@ -128,13 +128,17 @@ def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return PROCESSORS[table](raw(spark, root, table))
 
 
-def processed_flights(spark: SparkSession, root: str) -> DataFrame:
+def processed_flights(spark: SparkSession, root: str, store: bool = False) -> DataFrame:
     """Processed flights whose route statistic is written first and read back.
 
     Spark then knows how large the statistic is and broadcasts it where it fits, so the flights
-    need not be shuffled by route.
+    need not be shuffled by route. With ``store`` the repaired flights are written first too. Jobs
+    that return all columns then parse them once, and the generated code of their later steps stays
+    short enough for the JVM to compile.
     """
     repaired = repair.repair_flights(raw(spark, root, "flights"))
+    if store:
+        repaired = stage(repaired, "repaired_flights")
     return repair.enrich_flights(repaired, stage(repair.route_air_time(repaired), "route_air_time"))
 
 
@@ -197,7 +201,7 @@ def flight_star(spark: SparkSession, root: str, flights: DataFrame) -> DataFrame
 
 def flight_star_view(spark: SparkSession, root: str) -> DataFrame:
     """Processed flights joined to origin and destination airports and to planes."""
-    return flight_star(spark, root, processed_flights(spark, root))
+    return flight_star(spark, root, processed_flights(spark, root, store=True))
 
 
 def flag_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tamis.functions.parse import decimal_or_null, integer_or_null, is_na
 from tamis.functions.rules import first_match
-from tamis.functions.text import add_minutes_to_clock, clock_text, contains_any, keyword_class
+from tamis.functions.text import (
+    clock_text, contains_any, keyword_class, minutes_after_clock, minutes_text,
+)
 from tamis.operators.joins import group_statistic
 
 # ---------------------------------------------------------------- airports
@@ -292,8 +294,10 @@ def enrich_flights(flights: DataFrame, routes: DataFrame | None = None) -> DataF
     air = F.coalesce(F.col("air_time"),
                      F.greatest(F.col("air_time_projected"), F.col("air_time_expected")))
     stage = stage.withColumn("air_time", air)
-    arr_time = F.when(is_na("arr_time"), add_minutes_to_clock("dep_time", F.col("air_time"))
-                      ).otherwise(F.col("arr_time"))
+    # A column of its own, as the text below reads it several times.
+    stage = stage.withColumn("arrival", F.when(
+        is_na("arr_time"), minutes_after_clock("dep_time", F.col("air_time"))))
+    arr_time = F.when(is_na("arr_time"), minutes_text("arrival")).otherwise(F.col("arr_time"))
     a = F.col("air_time")
     short, medium = HAUL_BANDS[1], HAUL_BANDS[2]
     haul = first_match([

@@ -10,8 +10,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tamis.plans import aviation, census, crime, retail
 from tamis.plans import aviation_repair as repair
-from tamis.plans import census, crime, retail
 from tamis.sources.tables import CENSUS_SCHEMA, INVOICE_LINES_SCHEMA
 from tests.test_rules import GOOD_AIRPORT, GOOD_FLIGHT, GOOD_PLANE, airports, flights, planes
 
@@ -120,6 +120,24 @@ def test_arrival_wraps_midnight(spark):
     assert out[0]["arr_time"] == "015"
 
 
+def test_arrival_without_usable_departure_clock(spark):
+    clocks = ["960", "2359", "5", "-905", "9:05", "99999999999"]
+    rows = [dict(GOOD_FLIGHT, flight=f"100{i}", dep_time=c, air_time="60", arr_time="NA")
+            for i, c in enumerate(clocks)]
+    out = repair.process_flights(flights(spark, rows)).orderBy("flight").collect()
+    assert [r["arr_time"] for r in out] == [None, "059", "105", None, None, None]
+
+
+def test_star_view_parses_flights_once(spark, scratch):
+    flights(spark, [GOOD_FLIGHT]).write.parquet(f"{scratch}/flights.parquet")
+    airports(spark, [GOOD_AIRPORT]).write.parquet(f"{scratch}/airports.parquet")
+    planes(spark, [GOOD_PLANE]).write.parquet(f"{scratch}/planes.parquet")
+    star = aviation.flight_star_view(spark, scratch)
+    assert star.count() == 1
+    parsed = spark.read.parquet(f"{scratch}/flights.parquet").inputFiles()
+    assert not set(parsed) & set(star.inputFiles())
+
+
 def test_seasons(spark):
     df = spark.createDataFrame(
         [(datetime.datetime(2021, 3, 20, 15, 32),), (datetime.datetime(2021, 3, 20, 15, 33),),
