@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.parse import is_na
+from tamis.operators.repeats import split_repeated
 from tamis.session import output_path
 from tamis.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, table_path
 from tamis.streaming.flight_audit import KEEP_FILES_FOR, exact_glob
@@ -24,9 +25,9 @@ PLACE = "struct<file: string, row: bigint>"
 def last_versions(rows: DataFrame) -> DataFrame:
     """The last row of each flight by ``place``, and all rows that name none."""
     unnamed = F.array_contains(F.array(*map(is_na, FLIGHT_NAME)), True)
-    flight = [F.col(c).alias(f"of_{c}") for c in FLIGHT_NAME]
-    return (rows.groupBy(*flight, F.when(unnamed, F.col("place")).alias("alone"))
-            .agg(F.max(F.struct("place", *FLIGHT_COLUMNS)).alias("last")).select("last.*"))
+    alone, several = split_repeated(rows.select("place", *FLIGHT_COLUMNS), FLIGHT_NAME, within=~unnamed)
+    last = F.max(F.struct("place", *[c for c in FLIGHT_COLUMNS if c not in FLIGHT_NAME])).alias("last")
+    return alone.unionByName(several.groupBy(*FLIGHT_NAME).agg(last).select(*FLIGHT_NAME, "last.*"))
 
 
 def current_flights(spark: SparkSession, table: str) -> DataFrame:

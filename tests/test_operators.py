@@ -145,3 +145,20 @@ def test_number_text_is_strict(spark):
     out = df.select(decimal_or_null("t").alias("d"), integer_or_null("t").alias("i")).collect()
     assert [r["d"] for r in out] == [None, None, None, None, 1.0, -2.0]
     assert [r["i"] for r in out] == [None, None, None, None, None, -2]
+
+
+def test_only_rows_that_may_be_repeated_are_set_apart(spark, monkeypatch):
+    from tamis.operators import repeats
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f"), (3, "x")],
+                                 "k int, v string")
+
+    def found(within=None):
+        return [sorted(r.v for r in part.collect()) for part in repeats.split_repeated(rows, ["k"], within)]
+    assert found() == [["c"], ["a", "b", "d", "e", "f", "x"]]
+    assert found(F.col("v") != "x") == [["c", "f", "x"], ["a", "b", "d", "e"]]
+    # With more repeated keys than a task may hold, all rows that take part are dealt by their keys.
+    monkeypatch.setattr(repeats, "KEYS_HELD", 1)
+    monkeypatch.setattr(repeats, "ROWS_A_TASK", 2)
+    assert found(F.col("v") != "x") == [["x"], ["a", "b", "c", "d", "e", "f"]]
+    assert repeats.split_repeated(rows, ["k"])[1].groupBy("k").count().where("count = 2").count() == 3
