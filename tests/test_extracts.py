@@ -23,6 +23,23 @@ def _lines(spark, root):
     spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).write.parquet(f"{root}/invoice_lines.parquet")
 
 
+def test_dedup_keeps_each_distinct_row_once(spark, scratch):
+    from tamis.plans import extracts
+    from tamis.sources.tables import FIXED_SCHEMAS
+
+    for name in extracts.EXTRACTS:
+        schema = FIXED_SCHEMAS.get(name, text_schema(["a", "b b"]))
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    cells = [("5", None), (None, "5"), ("05", ""), ("5", None), ("", None), ("5 ", None), ("5", None), ("x", "y"), ("x", "y")]
+    spark.createDataFrame([(*c, *["a"] * 7) for c in cells], PLANES_SCHEMA).write.mode("overwrite").parquet(
+        f"{scratch}/planes.parquet")
+    found = {r.table_name: tuple(r)[1:] for r in extracts.extracts_dedup(spark, scratch, f"{scratch}/out").collect()}
+    assert found == {name: (0, 0, 0) for name in extracts.EXTRACTS} | {"planes": (9, 6, 2)}
+    kept = spark.read.parquet(f"{scratch}/out/planes")
+    assert kept.schema == PLANES_SCHEMA
+    assert sorted(map(repr, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(repr, set(cells)))
+
+
 def test_quarantine_splits_the_lines(spark, scratch):
     _lines(spark, scratch)
     rejected = retail_quarantine(spark, scratch, f"{scratch}/out")
