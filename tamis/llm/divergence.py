@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.sieve import frequent, passes, shorten
-from tamis.llm.words import hash_spans, mix, pieces, split_words
+from tamis.llm.words import hash_spans, mix, pieces_by, split_words
 from tamis.session import run_path, stage
 
 # A term is a run of letters A-Z and characters beyond ASCII.
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
-SHARD_BYTES = 8 << 20  # of text, unless one text is longer
+SHARD_BYTES = 4 << 20  # of text, unless one text is longer
 FIRST_BYTES = 2
 SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min": 1}
 UNIT = 1_000_000_000  # shares are whole billionths
@@ -136,10 +136,8 @@ def frequent_terms(documents: DataFrame, at_least: int) -> DataFrame:
     spark = documents.sparkSession
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", SHARD_BYTES):
-            for name in pc.unique(batch.column("lang")):
-                own = batch.filter(pc.equal(batch.column("lang"), name))
-                yield index_terms(name.as_py(), own.column("text"), own.column("source"))
+        for name, own in pieces_by(batches, "text", "lang", SHARD_BYTES):
+            yield index_terms(name, own.column("text"), own.column("source"))
 
     path = run_path(spark, "term_index")
     documents.mapInArrow(build, _sql(SHARDS)).write.options(**SMALL_GROUPS).parquet(path)

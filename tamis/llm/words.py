@@ -130,3 +130,29 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22,
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def pieces_by(batches: Iterator[pa.RecordBatch], column: str, by: str, size: int,
+              ) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each value of ``by`` with pieces of its own rows, which hold about ``size`` bytes or are the last.
+
+    Rows wait until there are enough of their value. With many values the largest piece is given out
+    early, so that no more than about ``4 * size`` bytes wait.
+    """
+    waiting: dict[str, list[pa.RecordBatch]] = {}
+    held: dict[str, int] = {}
+
+    def take(name: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+        del held[name]
+        for piece in pa.Table.from_batches(waiting.pop(name)).combine_chunks().to_batches():
+            yield name, piece
+
+    for batch in pieces(batches, column, size):
+        for name in pc.unique(batch.column(by)).to_pylist():
+            own = batch.filter(pc.equal(batch.column(by), name))
+            waiting.setdefault(name, []).append(own)
+            held[name] = held.get(name, 0) + own.nbytes
+        while held and (max(held.values()) >= size or sum(held.values()) >= 4 * size):
+            yield from take(max(held, key=held.__getitem__))
+    for name in list(held):
+        yield from take(name)

@@ -12,6 +12,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -280,3 +281,20 @@ def test_warc_reads_archives_of_other_writers(spark, scratch):
     assert [(r.page_id, r.url, r.record_type, r.payload_bytes, r.payload_digest, r.intact) for r in rows] == [
         (None, "http://a.example/", "response", 8, hello, True), (None, None, "response", 8, "WRONG", False),
         (None, None, "response", 8, "md5:00", True), (None, None, "revisit", None, None, True)]
+
+
+def test_pieces_of_a_language_are_gathered_over_batches():
+    from tamis.llm.words import pieces_by
+
+    def batches(n, langs):
+        for i in range(n):
+            yield pa.record_batch([[f"{i:03}" * 10] * langs, [f"l{j}" for j in range(langs)]], ["text", "lang"])
+
+    found = [(name, piece.column("text").to_pylist())
+             for name, piece in pieces_by(batches(20, 3), "text", "lang", 1 << 12)]
+    assert found == [(f"l{j}", [f"{i:03}" * 10 for i in range(20)]) for j in range(3)]
+    # Many languages: each row comes once, though not all can wait for the end.
+    some = list(pieces_by(batches(20, 30), "text", "lang", 1 << 11))
+    assert len(some) > 30 and all(set(piece.column("lang").to_pylist()) == {name} for name, piece in some)
+    assert sorted((name, t) for name, piece in some for t in piece.column("text").to_pylist()) == sorted(
+        (f"l{j}", f"{i:03}" * 10) for i in range(20) for j in range(30))

@@ -30,7 +30,8 @@ def test_dedup_keeps_each_distinct_row_once(spark, scratch):
     for name in extracts.EXTRACTS:
         schema = FIXED_SCHEMAS.get(name, text_schema(["a", "b b"]))
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
-    cells = [("5", None), (None, "5"), ("05", ""), ("5", None), ("", None), ("5 ", None), ("5", None), ("x", "y"), ("x", "y")]
+    cells = [("5", None), (None, "5"), ("05", ""), ("5", None), ("", None), ("5 ", None), ("5", None),
+             ("x", "y"), ("x", "y")]
     spark.createDataFrame([(*c, *["a"] * 7) for c in cells], PLANES_SCHEMA).write.mode("overwrite").parquet(
         f"{scratch}/planes.parquet")
     found = {r.table_name: tuple(r)[1:] for r in extracts.extracts_dedup(spark, scratch, f"{scratch}/out").collect()}
