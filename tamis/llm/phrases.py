@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.sieve import add_up, frequent, passes
-from tamis.llm.words import hash_spans, mix, pieces, split_words
+from tamis.llm.words import hash_spans, mix, pieces_by, split_words
 from tamis.session import run_path, stage
 
 SPACES = b" \t"
 STOPS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches across these
-SHARD_BYTES = 6 << 20  # of text, unless one text is longer
+SHARD_BYTES = 4 << 20  # of text, unless one text is longer
+SPELLED = 1 << 17  # phrases written out at a time
 NO_LANGUAGE = "und"
-SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min": 1}
 
 INDEX = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.large_string()),
                    ("before", pa.large_binary())])
@@ -117,20 +117,17 @@ def index_phrases(documents: DataFrame, longest: int, text: str = "text",
                   lang: str = "lang") -> DataFrame:
     """FM-indexes of all texts, one for each language and shard, written to shared storage."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", SHARD_BYTES):
-            for name in pc.unique(batch.column("lang")):
-                own = batch.filter(pc.equal(batch.column("lang"), name))
-                count, words, before = index_texts(own.column("text"), longest)
-                if count:
-                    yield pa.record_batch([[name.as_py()], [count], [words], [before.tobytes()]],
-                                          schema=INDEX)
+        for name, own in pieces_by(batches, "text", "lang", SHARD_BYTES):
+            count, words, before = index_texts(own.column("text"), longest)
+            if count:
+                yield pa.record_batch([[name], [count], [words], [before.tobytes()]], schema=INDEX)
 
     rows = documents.select(F.col(f"`{text}`").alias("text"),
                             F.coalesce(F.col(f"`{lang}`"), F.lit(NO_LANGUAGE)).alias("lang"))
     index = rows.mapInArrow(build, "lang string, n_words bigint, words string, before binary")
     path = run_path(documents.sparkSession, "phrase_index")
-    # Rows are large, so a task that reads them back should get few.
-    index.write.options(**SMALL_GROUPS).parquet(path)
+    # A task holds all rows that it reads back at once. They are large, and it gets fewer small files.
+    index.write.option("maxRecordsPerFile", 1).parquet(path)
     return documents.sparkSession.read.schema(index.schema).parquet(path)
 
 
@@ -149,8 +146,12 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
         shared = context.broadcast(sieves)
 
         def hashes(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            longest_found = ([*found.extend(shared.value)][-1] for _, found in _indexes(batches))
-            return add_up(((hashed, count) for _, count, hashed in longest_found), at_least)
+            def longest_only() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for _, found in _indexes(batches):
+                    for _, count, hashed in found.extend(shared.value):
+                        pass
+                    yield hashed, count
+            return add_up(longest_only(), at_least)
 
         table, _ = frequent(index.mapInArrow(hashes, "hash bigint, n bigint"), at_least)
         sieves = [*sieves, table]
@@ -160,11 +161,12 @@ def count_phrases(index: DataFrame, longest: int, at_least: int) -> DataFrame:
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _indexes(batches):
             for size, (rows, count, hashed) in zip(range(1, longest + 1), found.extend(shared.value)):
-                keep = passes(shared.value[size - 1], hashed)
-                n = int(keep.sum())
-                yield pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(n, np.int32))),
-                                       found.spell(rows[keep], size), pa.array(np.full(n, size, np.int32)),
-                                       pa.array(count[keep])], PHRASES)
+                keep = np.flatnonzero(passes(shared.value[size - 1], hashed))
+                for some in np.array_split(keep, len(keep) // SPELLED + 1):
+                    yield pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(len(some), np.int32))),
+                                           found.spell(rows[some], size),
+                                           pa.array(np.full(len(some), size, np.int32)),
+                                           pa.array(count[some])], PHRASES)
 
     counts = index.mapInArrow(spelled, "lang string, phrase string, words int, n bigint")
     return (counts.repartition("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))

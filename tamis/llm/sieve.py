@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 PLACE_BITS = 26  # 8 MB
 HASH_BITS = 40
 COUNT_BITS = 64 - HASH_BITS
-MERGED = 1 << 21  # hashes that a task adds up before it sends them
+MERGED = 1 << 19  # hashes that a task adds up before it sends them
 
 
 def shorten(hashes: np.ndarray) -> np.ndarray:

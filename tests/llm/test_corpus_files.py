@@ -220,3 +220,10 @@ def test_shares_are_exact_for_large_counts():
     part, whole = np.array([8_999_999_999_999_998, 1]), np.array([8_999_999_999_999_999] * 2)
     assert divergence.share(part, whole).tolist() == [
         1 + 10**9 * int(a) // int(b) for a, b in zip(part, whole)]
+
+
+def test_phrase_indexes_are_read_one_by_one(spark):
+    texts = spark.createDataFrame([("a b", "en"), ("c d", "de"), ("a b", "en")], "text string, lang string")
+    index = phrases.index_phrases(texts.coalesce(1), 3)
+    assert sorted((r.lang, r.n_words) for r in index.collect()) == [("de", 2), ("en", 4)]
+    assert len(index.inputFiles()) == 2  # else a task would hold both
