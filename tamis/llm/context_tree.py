@@ -54,11 +54,11 @@ def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     scored = np.zeros(len(padded), bool)
     scored[place] = True
     scored[offsets[1:] + DEPTH * np.arange(1, len(lengths) + 1)] = True
-    at = np.flatnonzero(scored)
-    grams = np.zeros(len(at), np.int64)
+    grams = np.zeros(len(padded), np.int64)
     for back in range(DEPTH, -1, -1):
-        grams = (grams << 8) | padded[at - back]
-    return grams, lengths + 1
+        grams <<= 8
+        grams[back:] |= padded[:len(padded) - back]
+    return grams[scored], lengths + 1
 
 
 def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +73,18 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(int)
 
 
+def coded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order they first occur, and the number of each key among them.
+
+    Few byte sequences are distinct, so a hash table of them is much faster than sorting all.
+    """
+    found = pa.array(keys).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
 def _distinct(keys: np.ndarray, sizes: np.ndarray, train: np.ndarray):
     """The distinct keys of a piece and how often training texts hold each."""
-    found, place = np.unique(keys, return_inverse=True)
+    found, place = coded(keys)
     return found, np.bincount(place, np.repeat(train, sizes), len(found))
 
 
@@ -188,8 +197,9 @@ def _score(tokens_seen: int, vocabulary: int):
         def look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
             if not len(table[0]):
                 return np.zeros(len(keys))
-            at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-            return np.where(table[0][at] == keys, table[1][at], 0.0)
+            found, place = coded(keys)
+            at = np.minimum(np.searchsorted(table[0], found), len(table[0]) - 1)
+            return np.where(table[0][at] == found, table[1][at], 0.0)[place]
 
         rows = []
         for ids, train, packed in zip(blocks["ids"], blocks["train"], blocks["texts"]):

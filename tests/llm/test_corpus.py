@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,6 +213,19 @@ def test_scores_equal_counts_and_form_a_distribution(spark):
     assert rows[203].score / rows[203].n_bytes < rows[0].score / rows[0].n_bytes
 
 
+def test_byte_sequences_are_numbered_once_each():
+    texts = ["abab ABAB", None, "", "é", "abab"]
+    grams, sizes = context_tree.byte_grams(pa.array(texts))
+    expected = []
+    for text in texts:
+        raw = bytes(4) + (text or "").lower().encode() + b"\0"
+        expected += [int.from_bytes(raw[i - 4:i + 1], "big") for i in range(4, len(raw))]
+    assert grams.tolist() == expected and sizes.tolist() == [10, 1, 1, 3, 5]
+    found, place = context_tree.coded(grams)
+    assert found[place].tolist() == expected
+    assert found.tolist() == list(dict.fromkeys(expected))
+
+
 def test_prices_of_a_context_sum_to_one(spark):
     counts = [(97 << 8 | b, n) for b, n in ((98, 5), (99, 2), (0, 1))]
     every = spark.createDataFrame([(97 << 8 | b, dict(counts).get(97 << 8 | b, 0))
