@@ -157,12 +157,13 @@ def _overlap(percent: int) -> Column:
 
 
 def candidate_pairs(postings: DataFrame, others: DataFrame, prefixes: DataFrame, percent: int,
-                    ) -> DataFrame:
+                    same: bool = False) -> DataFrame:
     """Pairs ``a, b`` of documents, one from each table, whose prefixes have enough in common.
 
     The sizes of two documents tell how much they must share, and so how short the prefixes are
     that must have one shingle in common. Such pairs are then held to the number of matches that
-    the whole stored prefixes of both allow to ask for.
+    the whole stored prefixes of both allow to ask for. With ``same`` both tables are the same one,
+    and each pair is met from one side only.
     """
     def named(df: DataFrame) -> DataFrame:
         return df.select([F.col(c).alias(f"other_{c}") for c in df.columns])
@@ -170,6 +171,7 @@ def candidate_pairs(postings: DataFrame, others: DataFrame, prefixes: DataFrame,
     overlap = _overlap(percent)
     met = postings.join(named(others), F.col("shingle") == F.col("other_shingle")).where(
         (F.col("group") != F.col("other_group"))
+        & (F.col("id") < F.col("other_id") if same else F.lit(True))
         & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
         & (F.col("place") <= F.col("n") - overlap)
         & (F.col("other_place") <= F.col("other_n") - overlap))
@@ -240,7 +242,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, key: st
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     open_shingles = mixed.where("low < high").select("shingle")
     rest = stage(grouped.join(open_shingles, "shingle", "left_semi"), "open_shingles")
-    others = candidate_pairs(rest, rest, prefixes, percent)
+    others = candidate_pairs(rest, rest, prefixes, percent, same=True)
     more = stage(similar_pairs(others, rows, size, percent), "links")
 
     parts = stage(connected_components(links.unionByName(more)), "components")

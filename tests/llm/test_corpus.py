@@ -92,6 +92,17 @@ def test_similar_documents_of_none(spark):
     assert ngram_join.join_similar(documents(spark, ["a"]).where("doc_id > 1")).count() == 0
 
 
+def test_pairs_within_one_table_are_met_from_one_side(spark):
+    prefixes = spark.createDataFrame([(i, 10, [7]) for i in range(6)],
+                                     "id bigint, n bigint, prefix array<bigint>")
+    table = prefixes.selectExpr("id", "n", "7L AS shingle", "0 AS place", "id div 2 AS group")
+    once = ngram_join.candidate_pairs(table, table, prefixes, 90, same=True)
+    assert sorted(map(tuple, once.collect())) == [
+        (a, b) for a in range(6) for b in range(a + 1, 6) if a // 2 != b // 2]
+    both = ngram_join.candidate_pairs(table, table, prefixes, 90)
+    assert sorted(both.collect()) == sorted(once.collect())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     random.Random(1).shuffle(edges)
